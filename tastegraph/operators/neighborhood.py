@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from tastegraph.config import DEFAULT_RATING, HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
 from tastegraph.operators.ratings import item_means, rating_matrix, user_means
-from tastegraph.operators.similarity import pair_keys_of, pair_similarity
+from tastegraph.operators.similarity import pair_keys_of, pair_similarity, spread
 
 # Cold-start segments of a request pair.
 SEGMENTS = ["warm", "cold_user", "cold_item", "cold_both"]
@@ -185,7 +185,10 @@ def similarity_tier_profile(weighted: DataFrame, top_k: DataFrame) -> DataFrame:
         .when(F.col("n_common") == 2, F.lit("n=2"))
         .otherwise(F.lit("n>=3"))
     )
-    zero_var = (F.col("n_common") >= 3) & ((F.col("sd_a") == 0) | (F.col("sd_b") == 0))
+    n = F.col("n_common")
+    zero_var = (n >= 3) & (
+        (spread(n, F.col("sum_a"), F.col("sum_aa")) == 0) | (spread(n, F.col("sum_b"), F.col("sum_bb")) == 0)
+    )
     counted = weighted.select(tier.alias("tier"), zero_var.alias("zero_var")).groupBy("tier").agg(
         F.count(F.lit(1)).alias("candidates"), F.count_if(F.col("zero_var")).alias("zero_variance")
     )

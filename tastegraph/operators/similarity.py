@@ -80,10 +80,10 @@ def co_rating_stats(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(x).alias("sum_a"),
         F.sum(y).alias("sum_b"),
+        F.sum(x * x).alias("sum_aa"),
+        F.sum(y * y).alias("sum_bb"),
+        F.sum(x * y).alias("sum_ab"),
         F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)).alias("sum_agreement"),
-        F.covar_pop(x, y).alias("cov"),
-        F.stddev_pop(x).alias("sd_a"),
-        F.stddev_pop(y).alias("sd_b"),
     )
 
 
@@ -125,10 +125,10 @@ def co_rating_stats_touching(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(x).alias("sum_a"),
         F.sum(y).alias("sum_b"),
+        F.sum(x * x).alias("sum_aa"),
+        F.sum(y * y).alias("sum_bb"),
+        F.sum(x * y).alias("sum_ab"),
         F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)).alias("sum_agreement"),
-        F.covar_pop(x, y).alias("cov"),
-        F.stddev_pop(x).alias("sd_a"),
-        F.stddev_pop(y).alias("sd_b"),
     )
 
 
@@ -139,16 +139,7 @@ def weigh_stats(stats: DataFrame, means: DataFrame, scale: float = RATING_SCALE)
         "item_a",
         "item_b",
         F.col("n_common").cast("bigint").alias("n_common"),
-        tier_weight(
-            F.col("n_common"),
-            F.col("mean_a"),
-            F.col("mean_b"),
-            F.col("sum_agreement"),
-            F.col("cov"),
-            F.col("sd_a"),
-            F.col("sd_b"),
-            scale,
-        ).alias("weight"),
+        tier_weight(scale=scale).alias("weight"),
     )
 
 
@@ -162,26 +153,38 @@ def agreement_weight(sum_agreement: Column, n_common: Column) -> Column:
     return sum_agreement / n_common
 
 
-def pearson_weight(cov: Column, sd_a: Column, sd_b: Column) -> Column:
-    """Pearson correlation from the covariance and standard deviations; 0 on zero variance."""
-    return F.when((sd_a > 0) & (sd_b > 0), F.try_divide(cov, sd_a * sd_b)).otherwise(F.lit(0.0))
+def spread(n: Column, total: Column, total_sq: Column) -> Column:
+    """``n`` times the centred sum of squares, ``n * sum(x^2) - sum(x)^2``; 0 when all values are equal."""
+    return n * total_sq - total * total
 
 
-def tier_weight(
-    n_common: Column,
-    mean_a: Column,
-    mean_b: Column,
-    sum_agreement: Column,
-    cov: Column,
-    sd_a: Column,
-    sd_b: Column,
-    scale: float = RATING_SCALE,
-) -> Column:
-    """Pick the similarity tier by the number of common raters."""
+def pearson_weight(n: Column, sum_a: Column, sum_b: Column, sum_aa: Column, sum_bb: Column, sum_ab: Column) -> Column:
+    """Pearson correlation from plain sums; 0 when either side has zero variance.
+
+    For whole or half stars every sum is an exact integer multiple in double precision, so
+    zero covariance and zero variance come out exactly 0, as with centred sums.
+    """
+    va = spread(n, sum_a, sum_aa)
+    vb = spread(n, sum_b, sum_bb)
+    num = n * sum_ab - sum_a * sum_b
+    return F.when((va > 0) & (vb > 0), F.try_divide(num, F.sqrt(va) * F.sqrt(vb))).otherwise(F.lit(0.0))
+
+
+def tier_weight(stats_prefix: str = "", scale: float = RATING_SCALE) -> Column:
+    """Pick the similarity tier by the number of common raters.
+
+    Reads the columns ``n_common, mean_a, mean_b, sum_agreement, sum_a, sum_b, sum_aa, sum_bb,
+    sum_ab`` (optionally prefixed).
+    """
+
+    def c(name: str) -> Column:
+        return F.col(f"{stats_prefix}{name}")
+
+    n = c("n_common")
     return (
-        F.when(n_common <= 1, mean_gap_weight(mean_a, mean_b, scale))
-        .when(n_common == 2, agreement_weight(sum_agreement, n_common))
-        .otherwise(pearson_weight(cov, sd_a, sd_b))
+        F.when(n <= 1, mean_gap_weight(c("mean_a"), c("mean_b"), scale))
+        .when(n == 2, agreement_weight(c("sum_agreement"), n))
+        .otherwise(pearson_weight(n, c("sum_a"), c("sum_b"), c("sum_aa"), c("sum_bb"), c("sum_ab")))
     )
 
 
@@ -201,7 +204,7 @@ def pair_similarity(
     """Similarity of every given pair, including pairs without a common rater.
 
     Returns ``item_a, item_b, n_common, weight`` plus the statistics behind the weight
-    (``sum_a, sum_b, sum_agreement, cov, sd_a, sd_b, mean_a, mean_b``).
+    (``sum_a, sum_b, sum_aa, sum_bb, sum_ab, sum_agreement, mean_a, mean_b``).
     """
     keys = pairs.select("item_a", "item_b")
     stats = co_rating_stats(matrix, keys, same_item=True, hot_user_rows=hot_user_rows, scale=scale)
@@ -210,16 +213,7 @@ def pair_similarity(
     )
     return full.withColumn(
         "weight",
-        tier_weight(
-            F.col("n_common"),
-            F.col("mean_a"),
-            F.col("mean_b"),
-            F.col("sum_agreement"),
-            F.col("cov"),
-            F.col("sd_a"),
-            F.col("sd_b"),
-            scale,
-        ),
+        tier_weight(scale=scale),
     )
 
 

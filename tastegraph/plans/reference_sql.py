@@ -226,9 +226,11 @@ SELECT user_id, business_id, count(*) AS n_rows, count(DISTINCT stars) AS n_dist
 FROM ratings GROUP BY user_id, business_id HAVING count(*) >= 2"""
 
 _SIZE = """CASE WHEN time IS NULL THEN NULL
-     WHEN json_valid(time) AND json_type(time::JSON) = 'OBJECT' THEN len(json_keys(time::JSON))
-     WHEN json_valid(time) AND json_type(time::JSON) = 'ARRAY' THEN json_array_length(time::JSON)
-     ELSE length(time) END"""
+     WHEN NOT json_valid(time) THEN length(time)
+     ELSE CASE json_type(CASE WHEN json_valid(time) THEN time END::JSON)
+            WHEN 'OBJECT' THEN len(json_keys(CASE WHEN json_valid(time) THEN time END::JSON))
+            WHEN 'ARRAY' THEN json_array_length(CASE WHEN json_valid(time) THEN time END::JSON)
+            ELSE length(time) END END"""
 CHECKIN_SIZE_SQL = f"SELECT business_id, time, ({_SIZE})::BIGINT AS size FROM checkins"
 CHECKIN_SLOTS_SQL = f"SELECT business_id, sum({_SIZE})::BIGINT AS checkin_slots FROM checkins GROUP BY business_id"
 PHOTO_COUNTS_SQL = "SELECT business_id, count(*) AS photo_count FROM photos GROUP BY business_id"
@@ -373,21 +375,21 @@ SELECT file_name, line_no, user_id, business_id,
        CASE WHEN n_fields >= 3 THEN stars_text::DOUBLE END AS stars
 FROM typed WHERE n_fields = 2 OR (n_fields >= 3 AND {_DECIMAL})"""
 
-_VALID_JSON = "json_valid(line) AND json_type(line::JSON) = 'OBJECT'"
-MALFORMED_RECORD_LINES_SQL = f"SELECT kind, line FROM record_lines WHERE NOT coalesce({_VALID_JSON}, false)"
+_VALID_JSON = "coalesce(json_type(CASE WHEN json_valid(line) THEN line END::JSON) = 'OBJECT', false)"
+MALFORMED_RECORD_LINES_SQL = f"SELECT kind, line FROM record_lines WHERE NOT {_VALID_JSON}"
 PARSE_PHOTO_RECORDS_SQL = f"""
-SELECT line::JSON->>'photo_id' AS photo_id, line::JSON->>'business_id' AS business_id
+SELECT (CASE WHEN json_valid(line) THEN line END)::JSON->>'photo_id' AS photo_id, (CASE WHEN json_valid(line) THEN line END)::JSON->>'business_id' AS business_id
 FROM record_lines WHERE kind = 'photo' AND {_VALID_JSON}"""
 PARSE_TIP_RECORDS_SQL = f"""
-SELECT line::JSON->>'business_id' AS business_id, line::JSON->>'user_id' AS user_id,
-       TRY_CAST(line::JSON->>'likes' AS BIGINT) AS likes
+SELECT (CASE WHEN json_valid(line) THEN line END)::JSON->>'business_id' AS business_id, (CASE WHEN json_valid(line) THEN line END)::JSON->>'user_id' AS user_id,
+       TRY_CAST((CASE WHEN json_valid(line) THEN line END)::JSON->>'likes' AS BIGINT) AS likes
 FROM record_lines WHERE kind = 'tip' AND {_VALID_JSON}"""
 _USER_LONGS = ["review_count", "fans", "useful", "funny", "cool"] + [
     f"compliment_{c}"
     for c in ["hot", "more", "profile", "cute", "list", "note", "plain", "cool", "funny", "writer", "photos"]
 ]
 PARSE_USER_RECORDS_SQL = (
-    "SELECT line::JSON->>'user_id' AS user_id, TRY_CAST(line::JSON->>'average_stars' AS DOUBLE) AS average_stars, "
-    + ", ".join(f"TRY_CAST(line::JSON->>'{c}' AS BIGINT) AS {c}" for c in _USER_LONGS)
+    "SELECT (CASE WHEN json_valid(line) THEN line END)::JSON->>'user_id' AS user_id, TRY_CAST((CASE WHEN json_valid(line) THEN line END)::JSON->>'average_stars' AS DOUBLE) AS average_stars, "
+    + ", ".join(f"TRY_CAST((CASE WHEN json_valid(line) THEN line END)::JSON->>'{c}' AS BIGINT) AS {c}" for c in _USER_LONGS)
     + f" FROM record_lines WHERE kind = 'user' AND {_VALID_JSON}"
 )
