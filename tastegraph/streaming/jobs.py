@@ -180,17 +180,20 @@ def rating_ingest_stream(
 
     A file's header is its line 1. Lines whose header has not arrived yet wait in a pending
     table (``<table_path>/pending``, one snapshot per batch); once it has, they are dropped if
-    equal to it, else validated. Valid rows and quarantined rows (with a reason) are written to
-    ``<table_path>/rows`` under the batch's folder, so a replayed batch replaces its output.
+    equal to it, else validated. Valid rows are appended to ``<table_path>/ratings`` and rejected
+    lines, with their reason, to ``<table_path>/quarantine``; each batch writes its own folder, so
+    a replayed batch replaces its output and no line is appended twice.
     """
     headers_log = f"{table_path}/headers"
     pending_log = f"{table_path}/pending"
-    rows_log = f"{table_path}/rows"
+    ratings_log = f"{table_path}/ratings"
+    quarantine_log = f"{table_path}/quarantine"
     line_cols = RATING_LINES.fieldNames()
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*line_cols).persist()
+        joined = None
         try:
             write_batch(
                 batch.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header")),
@@ -208,28 +211,36 @@ def rating_ingest_stream(
                 previous = spark.read.schema(RATING_LINES).parquet(f"{pending_log}/batch_id={batch_id - 1}")
                 pending = pending.unionByName(previous)
             joined = pending.join(headers, "file_name", "left").persist()
-            resolved = classify_headed_rating_lines(joined.filter(F.col("header").isNotNull()))
+            resolved = classify_headed_rating_lines(joined.filter(F.col("header").isNotNull())).persist()
             write_batch(
-                resolved.select(
-                    "file_name", "line_no", "line", "user_id", "business_id", "stars", "reason",
-                    F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
+                resolved.filter(F.col("reason").isNull()).select(
+                    "file_name", "line_no", "user_id", "business_id", "stars"
                 ),
-                rows_log,
+                ratings_log,
                 batch_id,
             )
+            write_batch(
+                resolved.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+                quarantine_log,
+                batch_id,
+            )
+            resolved.unpersist()
             write_batch(joined.filter(F.col("header").isNull()).select(*line_cols), pending_log, batch_id)
-            joined.unpersist()
         finally:
+            if joined is not None:
+                joined.unpersist()
             batch.unpersist()
 
     return _start(lines, checkpoint_path, handler, available_now, mode="append")
 
 
 def current_ingested_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = read_appended(spark, f"{table_path}/rows")
-    return rows.filter(F.col("outcome") == "valid").select("file_name", "line_no", "user_id", "business_id", "stars")
+    """Valid ingested ratings ``file_name, line_no, user_id, business_id, stars``."""
+    return read_appended(spark, f"{table_path}/ratings").select(
+        "file_name", "line_no", "user_id", "business_id", "stars"
+    )
 
 
 def current_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = read_appended(spark, f"{table_path}/rows")
-    return rows.filter(F.col("outcome") == "quarantine").select("file_name", "line_no", "line", "reason")
+    """Rejected lines ``file_name, line_no, line, reason``."""
+    return read_appended(spark, f"{table_path}/quarantine").select("file_name", "line_no", "line", "reason")
