@@ -22,6 +22,7 @@ from tastegraph.config import DEFAULT_RATING, HOT_USER_ROWS, RATING_SCALE, ROUND
 from tastegraph.functions.scalars import pair_key, rounded
 from tastegraph.operators.ratings import item_means, rating_matrix, user_means
 from tastegraph.operators.similarity import pair_keys_of, pair_similarity, spread
+from tastegraph.session import scratch_root
 
 # Cold-start segments of a request pair.
 SEGMENTS = ["warm", "cold_user", "cold_item", "cold_both"]
@@ -122,6 +123,21 @@ def cold_start_score(classified: DataFrame, default: float = DEFAULT_RATING) ->
     return cold.select("user_id", "business_id", "segment", score.alias("score"))
 
 
+def cf_training_aggregates(ratings: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rating matrix, venue means and user means of the training ratings.
+
+    Each is read several times by the scorer (candidates, both sides of the co-rating join,
+    classification). With ``materialize`` they are computed once and checkpointed to the shared
+    checkpoint folder, so the ratings are scanned and shuffled once instead of once per use, and
+    a lost executor re-reads the written aggregates rather than recomputing them.
+    """
+    matrix, means, users = rating_matrix(ratings), item_means(ratings), user_means(ratings)
+    if materialize:
+        scratch_root(ratings.sparkSession)
+        matrix, means, users = (df.checkpoint(eager=True) for df in (matrix, means, users))
+    return matrix, means, users
+
+
 def item_cf_pair_scores(
     ratings: DataFrame,
     requests: DataFrame,
@@ -129,11 +145,11 @@ def item_cf_pair_scores(
     default: float = DEFAULT_RATING,
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
+    materialize: bool = True,
 ) -> DataFrame:
     """CF score of every distinct request pair: ``user_id, business_id, segment, score``."""
-    return score_pairs(
-        rating_matrix(ratings), item_means(ratings), user_means(ratings), requests, k, default, hot_user_rows, scale
-    )
+    matrix, means, users = cf_training_aggregates(ratings, materialize)
+    return score_pairs(matrix, means, users, requests, k, default, hot_user_rows, scale, materialize)
 
 
 def score_pairs(
@@ -145,15 +161,20 @@ def score_pairs(
     default: float = DEFAULT_RATING,
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
+    materialize: bool = False,
 ) -> DataFrame:
     """CF scores from prepared training aggregates (rating matrix, venue means, user means).
 
     Lets a caller that scores many request batches against fixed ratings build the aggregates
-    once.
+    once. With ``materialize`` the neighbour candidates, which feed both the needed pair keys and
+    the ranking, are checkpointed once.
     """
     classified = classify_pairs(requests, users, means)
     warm = classified.filter(F.col("segment") == "warm")
-    weighted = weighted_candidates(neighbor_candidates(warm, matrix), matrix, means, hot_user_rows, scale)
+    candidates = neighbor_candidates(warm, matrix)
+    if materialize:
+        candidates = candidates.checkpoint(eager=True)
+    weighted = weighted_candidates(candidates, matrix, means, hot_user_rows, scale)
     warm_scores = neighborhood_score(top_k_neighbors(weighted, k), default).select(
         "user_id", "business_id", F.lit("warm").alias("segment"), "score"
     )
@@ -167,9 +188,10 @@ def predict_item_cf(
     default: float = DEFAULT_RATING,
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
+    materialize: bool = True,
 ) -> DataFrame:
     """CF prediction for every request row (repeats included): ``user_id, business_id, stars, prediction``."""
-    scores = item_cf_pair_scores(ratings, requests, k, default, hot_user_rows, scale)
+    scores = item_cf_pair_scores(ratings, requests, k, default, hot_user_rows, scale, materialize)
     return requests.select("user_id", "business_id", "stars").join(
         scores.select("user_id", "business_id", F.col("score").alias("prediction")),
         ["user_id", "business_id"],
