@@ -13,6 +13,8 @@ from tastegraph.operators.model import (
     fit_rating_model,
     load_or_fit_rating_model,
     predict_model,
+    prepare_training_rows,
+    training_partitions,
 )
 from tastegraph.plans.hybrid import predict_hybrid
 from tastegraph.sources.tables import read_table
@@ -102,3 +104,20 @@ def test_saved_model_is_reused(spark, tables, side):
     assert path1 == path2 and len(calls) == 1 and n1 > 0 and n2 == -1
     _, _, path3 = load_or_fit_rating_model(spark, sources, build, n_trees=4)
     assert path3 != path1
+
+
+def test_training_partitions_use_cores_but_bound_rows():
+    assert training_partitions(0, 8) == 1
+    assert training_partitions(20_000, 8) == 1
+    assert training_partitions(220_000, 8) == 8
+    assert training_partitions(220_000, 2) == 5
+    assert training_partitions(10_000_000, 8) == 200
+
+
+def test_training_rows_are_whole_after_partitioning(spark):
+    rows = spark.range(0, 60_000).select(F.col("id").alias("user_id"), (F.col("id") % 5 + 1).cast("double").alias("stars"))
+    rows = rows.unionByName(spark.createDataFrame([(-1, None)], "user_id long, stars double"))
+    prepared, n = prepare_training_rows(rows.coalesce(1))
+    assert n == 60_000
+    assert prepared.rdd.getNumPartitions() == training_partitions(60_000, spark.sparkContext.defaultParallelism)
+    assert prepared.agg(F.sum("user_id")).first()[0] == sum(range(60_000))
