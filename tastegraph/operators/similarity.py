@@ -59,9 +59,12 @@ def co_rating_stats(
 ) -> DataFrame:
     """Co-rating statistics of venue pairs ``item_a <= item_b`` (``<`` when ``same_item`` is off).
 
-    With ``pairs`` (columns ``item_a``, ``item_b``), only those pairs are computed: both sides of
-    the self-join are first reduced to the venues that occur in them, and the joined rows are
-    semi-joined to the pairs before aggregation. Pairs without a common rater are absent.
+    With ``pairs`` (columns ``item_a``, ``item_b``), only those pairs are returned: both sides of
+    the self-join are first reduced to the venues that occur in them, and the aggregated
+    statistics are semi-joined to the pairs. Filtering after the aggregation lets Spark combine
+    the joined rows map-side before the shuffle on the pair key, and the aggregate's output is
+    already partitioned on that key, so only the pairs are shuffled for the semi-join. Pairs
+    without a common rater are absent.
     """
     left, right = _salted_sides(matrix, hot_user_rows)
     if pairs is not None:
@@ -73,10 +76,8 @@ def co_rating_stats(
         (left["user_id"] == right["user_id"]) & (left["salt"] == right["salt"]) & order,
         "inner",
     ).select(left["item_a"], right["item_b"], left["x"], right["y"])
-    if pairs is not None:
-        joined = joined.join(pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
     x, y = F.col("x"), F.col("y")
-    return joined.groupBy("item_a", "item_b").agg(
+    stats = joined.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(x).alias("sum_a"),
         F.sum(y).alias("sum_b"),
@@ -85,6 +86,9 @@ def co_rating_stats(
         F.sum(x * y).alias("sum_ab"),
         F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)).alias("sum_agreement"),
     )
+    if pairs is not None:
+        stats = stats.join(pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
+    return stats
 
 
 def co_rating_stats_touching(
