@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegraph.operators import metrics
+from tastegraph.operators import model as model_module
 from tastegraph.operators.features import FEATURES, feature_table
 from tastegraph.operators.model import (
     MODEL_INPUTS,
@@ -102,6 +103,13 @@ def test_saved_model_is_reused(spark, tables, side):
     first, n1, path1 = load_or_fit_rating_model(spark, sources, build, n_trees=3)
     second, n2, path2 = load_or_fit_rating_model(spark, sources, build, n_trees=3)
     assert path1 == path2 and len(calls) == 1 and n1 > 0 and n2 == -1
+    model_module._MODELS.clear()
+    third, n3, path_again = load_or_fit_rating_model(spark, sources, build, n_trees=3)
+    assert path_again == path1 and len(calls) == 1 and n3 == -1
+    probe = feature_table(tables["requests"], *side, keep=["user_id", "business_id"], with_source_flags=True)
+    same = [r.prediction for r in predict_model(first, probe, keep=["user_id", "business_id"]).orderBy("user_id", "business_id").collect()]
+    loaded = [r.prediction for r in predict_model(third, probe, keep=["user_id", "business_id"]).orderBy("user_id", "business_id").collect()]
+    assert same == pytest.approx(loaded)
     _, _, path3 = load_or_fit_rating_model(spark, sources, build, n_trees=4)
     assert path3 != path1
 
