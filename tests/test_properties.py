@@ -105,3 +105,22 @@ def test_top_k_uses_partial_group_limit(spark, small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_needed_pair_stats_combine_before_the_pair_shuffle(spark, small):
+    from tastegraph.operators.similarity import co_rating_stats
+
+    ratings = read_table(spark, small, "ratings")
+    matrix = rating_matrix(ratings)
+    a = matrix.select("user_id", F.col("business_id").alias("item_a"))
+    b = matrix.select("user_id", F.col("business_id").alias("item_b"))
+    pairs = a.join(b, "user_id").filter(F.col("item_a") <= F.col("item_b")).select("item_a", "item_b").distinct()
+    stats = co_rating_stats(matrix, pairs)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    tree = plan.split("\n")
+    semi = next(i for i, line in enumerate(tree) if "LeftSemi" in line)
+    below = "\n".join(tree[semi:])
+    assert "partial_count" in below and "partial_sum" in below
+    assert "item_a" in tree[semi] and "item_b" in tree[semi]
+    # The filter to the needed pairs is the last join: no aggregation sits above it.
+    assert "HashAggregate" not in "\n".join(tree[:semi])
