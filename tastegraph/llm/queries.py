@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.llm.decontamination import find_contamination
 from tastegraph.llm.mixing import sample_counts
 from tastegraph.llm.personal_data import ALWAYS, find_personal_data
 from tastegraph.llm.secrets import scan_secrets
@@ -46,3 +47,16 @@ def mixed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, items found, and whether a twentieth of the words or more is hit."""
+    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"),
+    )
