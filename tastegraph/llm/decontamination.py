@@ -25,12 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegraph.llm.bit_filter import bit_filter, passes
 from tastegraph.llm.frames import saved
 from tastegraph.llm.words import ALPHANUMERIC, slices, split_words
 
 WINDOW = 13
 SHINGLE = 5
-BITMAP_BITS = 1 << 26
 _HASH = np.dtype(">u8")
 
 
@@ -88,16 +88,6 @@ def benchmark_windows(
     return saved(chosen.select("item_id", "words", "n_words", "prefix.width", "prefix.offset", "prefix.shingle"), "benchmark-windows")
 
 
-def _prefix_bitmap(windows: DataFrame) -> np.ndarray:
-    """Bits of all prefix shingles; at most ``BITMAP_BITS / 64`` rows reach the driver, however large the benchmark is."""
-    slot = F.pmod("shingle", F.lit(BITMAP_BITS))
-    bits = windows.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(pmod(shingle, {BITMAP_BITS}) % 64 as int))").alias("bit"))
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.uint64)
-    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return bitmap
-
-
 def _candidates(bitmap, widths: list[int], window: int):
     """Per document its number of words and the positions whose shingle may be a prefix, with the words around them."""
     place = pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("before", pa.int32()), ("words", pa.binary())])
@@ -112,9 +102,7 @@ def _candidates(bitmap, widths: list[int], window: int):
                     if len(words.hashes) < width:
                         continue
                     runs = split_runs(words.hashes, width)
-                    slot = runs.view(np.uint64) & np.uint64(BITMAP_BITS - 1)
-                    hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)
-                    for i in np.flatnonzero(hit):
+                    for i in np.flatnonzero(passes(bits, runs)):
                         text = words.text_no[i]
                         start, end = words.first[text], words.first[text + 1]
                         if i + width > end:
@@ -151,7 +139,7 @@ def find_contamination(
     spark = docs.sparkSession
     windows = benchmark_windows(items, item_column, item_text_column, window)
     widths = sorted(r[0] for r in windows.select("width").distinct().collect())
-    bitmap = spark.sparkContext.broadcast(_prefix_bitmap(windows))
+    bitmap = spark.sparkContext.broadcast(bit_filter(windows, "shingle"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     scanned = saved(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.llm.decontamination import find_contamination
+from tastegraph.llm.jaccard_join import similar_groups
 from tastegraph.llm.mixing import sample_counts
 from tastegraph.llm.personal_data import ALWAYS, find_personal_data
 from tastegraph.llm.secrets import scan_secrets
 from tastegraph.llm.spans import listed
+from tastegraph.llm.substrings import remove_repeats
 
 FIXED_SECRETS = ("assign", "access", "hex")
 
@@ -60,3 +62,21 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies: 4-word shingles with a Jaccard similarity of 85 % or more."""
+    groups = similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group_id").alias("component_id"))
+
+
+def repeated_substring_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document has too."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
