@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.llm.chunks import repeated_passages
 from tastegraph.llm.decontamination import find_contamination
+from tastegraph.llm.fingerprints import compare_with_next
 from tastegraph.llm.jaccard_join import similar_groups
 from tastegraph.llm.mixing import sample_counts
 from tastegraph.llm.personal_data import ALWAYS, find_personal_data
@@ -80,3 +82,13 @@ def repeated_substring_removal(spark: SparkSession, tables_dir: str) -> DataFram
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, and how much they and the next document's are alike."""
+    return compare_with_next(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of a document that documents with smaller ids have too, with the ids of the first ones."""
+    return repeated_passages(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -250,7 +250,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept`` holds the bytes that are left and ``n_spans`` counts the maximal ranges that were removed. A cut can
     lie inside a character of several bytes, so ``kept`` is binary.
     """
-    spans = repeated_substrings(docs, id_column, text_column, length).withColumnRenamed("id", "found_id")
+    return without_spans(docs, repeated_substrings(docs, id_column, text_column, length), id_column, text_column)
+
+
+def without_spans(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Cut byte ranges (``id, spans``) out of the texts; returns the same columns as ``remove_repeats``."""
+    spans = spans.withColumnRenamed("id", "found_id")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     joined = texts.join(spans, F.col("id") == F.col("found_id"), "left").select("id", "text", "spans")
