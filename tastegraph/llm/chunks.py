@@ -3,8 +3,8 @@
 A gear hash rolls over the bytes of every text: each step shifts the hash by one bit and adds a random number for the new
 byte, so it depends on the last 32 bytes only. A chunk ends where the hash is smaller than at all positions within
 ``RADIUS`` bytes. Cuts thus depend on the text around them: an insertion moves the following chunks but does not change
-them, and a repeated passage is cut alike wherever it stands. Chunks have more than ``RADIUS`` bytes, about twice
-as many on average.
+them, and a repeated passage is cut alike wherever it stands. Chunks have about twice
+``RADIUS`` bytes on average. Where no cut is found, as in one word repeated many times, a chunk ends after ``MAX_CHUNK`` bytes.
 
 Chunks are compared by a 64-bit digest and their size. The first document that has a chunk keeps it; in later
 documents, neighbouring repeated chunks form a passage, reported from ``min_bytes`` on.
@@ -27,7 +27,8 @@ from tastegraph.llm.substrings import window_minima, without_spans
 from tastegraph.llm.words import RangeHashes, slices
 
 RADIUS = 24
-MIN_BYTES = 100
+MAX_CHUNK = 192
+MIN_BYTES = 80
 _GEAR = np.random.default_rng(9).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -47,7 +48,10 @@ def chunk_ends(text: np.ndarray, radius: int = RADIUS) -> np.ndarray:
     around = window_minima(hashes, 2 * radius + 1)
     cuts = np.flatnonzero(hashes[radius : len(hashes) - radius] == around) + radius + 1
     cuts = cuts[np.diff(cuts, prepend=-radius - 1) > radius]
-    return np.append(cuts, len(text)) if not len(cuts) or cuts[-1] < len(text) else cuts
+    ends = np.unique(np.append(cuts, len(text)))
+    starts = np.concatenate(([0], ends[:-1]))
+    long = np.flatnonzero(ends - starts > MAX_CHUNK)
+    return np.unique(np.concatenate((ends, *[np.arange(starts[i] + MAX_CHUNK, ends[i], MAX_CHUNK) for i in long])))
 
 
 def _chunk(radius: int):

@@ -9,11 +9,13 @@ from tastegraph.llm.chunks import repeated_passages
 from tastegraph.llm.decontamination import find_contamination
 from tastegraph.llm.fingerprints import compare_with_next
 from tastegraph.llm.jaccard_join import similar_groups
+from tastegraph.llm.licenses import find_licenses
 from tastegraph.llm.mixing import sample_counts
 from tastegraph.llm.personal_data import ALWAYS, find_personal_data
 from tastegraph.llm.secrets import scan_secrets
 from tastegraph.llm.spans import listed
 from tastegraph.llm.substrings import remove_repeats
+from tastegraph.llm.toxicity import score_toxicity
 
 FIXED_SECRETS = ("assign", "access", "hex")
 
@@ -92,3 +94,22 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of a document that documents with smaller ids have too, with the ids of the first ones."""
     return repeated_passages(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, by checksum, is held out from the labels."""
+    held_out = lambda column: F.crc32(F.col(column).cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    scored = score_toxicity(read_table(spark, tables_dir, "documents"), labels.filter(~held_out("id")))
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        held_out("id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document, with the share of each notice's words that is there."""
+    return find_licenses(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
