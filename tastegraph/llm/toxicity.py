@@ -81,11 +81,12 @@ class ExampleIndex:
         base = float(labels.mean()) if len(labels) else 0.0
         blank = labels[~used]
         rows = sorted(np.flatnonzero(used), key=lambda i: tuple(uses[i][0]))
-        weights = np.zeros((len(vocabulary), -(-len(rows) // BLOCK) * BLOCK), dtype=np.float32)
+        n_blocks = -(-len(rows) // BLOCK)
+        weights = np.zeros((len(vocabulary), n_blocks * BLOCK), dtype=np.float32)
         for column, i in enumerate(rows):
             words, counts = uses[i]
             weights[words, column] = cls.unit(idf[words] * (1 + np.log(counts)))
-        blocks = weights.reshape(len(vocabulary), -1, BLOCK).max(axis=2)
+        blocks = weights.reshape(len(vocabulary), n_blocks, BLOCK).max(axis=2)
         return cls(
             vocabulary, idf, np.asarray(ids)[rows], labels[rows], weights, blocks, base, float((blank.sum() + SMOOTHING * base) / (len(blank) + SMOOTHING))
         )
