@@ -17,9 +17,9 @@ def bit_filter(df: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarra
     """A bitmap of fixed size with the values' last bits; at most ``bits / 64`` rows reach the driver."""
     at = F.shiftright(F.pmod(column, F.lit(bits)), 6).cast("int")
     bit = F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))")
-    found = df.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = df.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(bits // 64, dtype=np.uint64)
-    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
