@@ -102,36 +102,37 @@ def _cut(buckets: int, length: int, gram: int):
     return cut
 
 
-def _words(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Eight bytes from every position as one number that sorts like the bytes."""
-    return np.lib.stride_tricks.sliding_window_view(data, 8)[at].view(">u8").ravel().astype(np.uint64)
+def byte_words(data: np.ndarray) -> np.ndarray:
+    """For every position the next eight bytes as one number that sorts like the bytes."""
+    return np.ndarray(len(data) - 7, dtype=">u8", buffer=data, strides=(1,)).astype(np.uint64)
 
 
-def _common_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int, known: int) -> np.ndarray:
+def _common_bytes(heads: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int, known: int) -> np.ndarray:
     """Length of the common prefix of the suffixes ``a`` and ``b``, up to ``depth``; ``known`` bytes are equal."""
     common, open_ = np.full(len(a), depth), np.arange(len(a))
     for at in [*range(known, depth - 8, 8), depth - 8]:
-        differ = _words(data, a[open_] + at) ^ _words(data, b[open_] + at)
+        differ = heads[a[open_] + at] ^ heads[b[open_] + at]
         hit = differ != 0
-        zero_bytes = (64 - np.frexp(differ[hit].astype(np.float64))[1]) // 8
-        # Rounding to a float can carry into the next byte; the byte before tells.
-        first = at + np.maximum(zero_bytes, 0)
-        carried = data[a[open_][hit] + first] == data[b[open_][hit] + first]
-        common[open_[hit]] = first + carried
+        # The highest bit that differs is in the first byte that differs; the float must not round up to the next bit.
+        top = differ[hit] & ~(differ[hit] >> np.uint64(1))
+        common[open_[hit]] = at + (64 - np.frexp(top.astype(np.float64))[1]) // 8
         open_ = open_[~hit]
     return common
 
 
-def sort_suffixes(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions ordered by the ``depth`` bytes that follow, and for each whether it differs from the one before."""
-    head = _words(data, at)
+def sort_suffixes(heads: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions ordered by the ``depth`` bytes that follow, and for each whether it differs from the one before.
+
+    ``heads`` comes from ``byte_words``; ``depth`` is at least ``SHALLOW + 8``.
+    """
+    head = heads[at]
     order = np.argsort(head, kind="stable")
     at, head = at[order], head[order]
     new = np.concatenate(([True], head[1:] != head[:-1]))
     group = np.cumsum(new)
     for start in range(8, SHALLOW, 8):
         tied = np.flatnonzero(~new | ~np.append(new[1:], True))
-        head = _words(data, at[tied] + start)
+        head = heads[at[tied] + start]
         order = np.lexsort((head, group[tied]))
         at[tied], head = at[tied[order]], head[order]
         new[tied[1:]] |= (head[1:] != head[:-1]) & (group[tied[1:]] == group[tied[:-1]])
@@ -140,12 +141,12 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndar
     while len(tied):
         own, members = np.cumsum(new[tied]) - 1, at[tied]
         firsts = np.flatnonzero(new[tied])
-        branch = np.minimum.reduceat(_common_bytes(data, members, members[firsts][own], depth, SHALLOW), firsts)
+        branch = np.minimum.reduceat(_common_bytes(heads, members, members[firsts][own], depth, SHALLOW), firsts)
         open_ = branch[own] < depth
         tied, own, members = tied[open_], own[open_], members[open_]
         if not len(tied):
             break
-        byte = data[members + branch[own]]
+        byte = heads[members + branch[own] - 7] & np.uint64(255)
         order = np.lexsort((byte, own))
         at[tied], byte = members[order], byte[order]
         new[tied[1:]] |= (byte[1:] != byte[:-1]) & (own[1:] == own[:-1])
@@ -160,15 +161,21 @@ def repeated_ranges(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length
     windows = sizes - length + 1
     piece = np.repeat(np.arange(len(sizes)), windows)
     at = np.arange(len(piece)) + np.repeat(first - (np.cumsum(windows) - windows), windows)
-    hashes = RangeHashes(data)(at, at + length)
+    heads, hashes = byte_words(data), np.zeros(len(at), dtype=np.uint64)
+    for start in [*range(0, length - 8, 8), length - 8]:
+        hashes = (hashes ^ heads[at + start]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
     # Strings whose hash slot is used once are unique; only the others have to be sorted.
     bits = np.uint64(64 - max(16, int(len(at)).bit_length() + 2))
     slots = (hashes >> bits).astype(np.int64)
     twice = np.flatnonzero(np.bincount(slots)[slots] > 1)
     if not len(twice):
         return (np.empty(0, np.int64),) * 3
-    ordered, new = sort_suffixes(data, at[twice], length)
-    window = np.searchsorted(at, ordered)
+    ordered, new = sort_suffixes(heads, at[twice], length)
+    number = np.empty(len(data), dtype=np.int64)
+    number[at] = np.arange(len(at))
+    window = number[ordered]
     owner, starts = ids[piece[window]], np.flatnonzero(new)
     least = np.repeat(np.minimum.reduceat(owner, starts), np.diff(np.append(starts, len(new))))
     found = np.sort(window[owner > least])

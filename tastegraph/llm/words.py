@@ -38,10 +38,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base ** 0 ... base ** (n - 1)`` modulo 2**64."""
-    factors = np.full(n, base, dtype=np.uint64)
-    factors[:1] = 1
-    return np.multiply.accumulate(factors)
+    """``base ** 0 ... base ** (n - 1)`` modulo 2**64; every step doubles the known part."""
+    found = np.ones(n, dtype=np.uint64)
+    known, factor = 1, np.array([base])
+    while known < n:
+        found[known : 2 * known] = found[: min(known, n - known)] * factor
+        known, factor = 2 * known, factor * factor
+    return found
 
 
 class RangeHashes:
@@ -49,11 +52,11 @@ class RangeHashes:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        self.back = powers(_INVERSE, len(data) + 1)
         np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = powers(_INVERSE, len(self.sums))
-        return mixed((self.sums[ends] - self.sums[starts]) * back[starts])
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
 def slices(batch: pa.RecordBatch, text: int, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
