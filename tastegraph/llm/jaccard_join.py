@@ -124,6 +124,22 @@ def _sets(bitmap, words: int):
     return select
 
 
+def _overlaps(sets: list[np.ndarray]):
+    """A function from the number of a set to the sizes of its overlaps with all sets, by lists of each shingle's sets."""
+    sizes = np.array([len(s) for s in sets])
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    users = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    ends, last = np.cumsum(np.bincount(shingle)), np.cumsum(sizes)
+    starts = np.concatenate(([0], ends[:-1]))
+
+    def count(number: int) -> np.ndarray:
+        own = shingle[last[number] - sizes[number] : last[number]]
+        lists = [users[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
+        return np.bincount(np.concatenate(lists), minlength=len(sets))
+
+    return count
+
+
 def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the number of the first set that it is connected with by similar pairs."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -132,6 +148,7 @@ def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
     points = points.astype(np.int32)
     starts = np.arange(0, len(sets), LEAF)
     boxes, least = np.maximum.reduceat(points, starts), sizes[starts]
+    overlaps = _overlaps([sets[i] for i in order])
     root, waiting = np.full(len(sets), -1), np.ones(len(sets), dtype=bool)
     needed = lambda a, b: -(-percent * (a + b) // (100 + percent))
     for first in range(len(sets)):
@@ -144,14 +161,10 @@ def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
             near = near[near < len(sets)]
             near = near[waiting[near]]
             near = near[np.minimum(points[near], points[at]).sum(1) >= needed(sizes[at], sizes[near])]
-            own = sets[order[at]]
-            for other in near:
-                found = sets[order[other]]
-                place = np.searchsorted(own, found)
-                common = np.count_nonzero(own[np.minimum(place, len(own) - 1)] == found)
-                if common >= needed(len(own), len(found)):
-                    waiting[other] = False
-                    reached.append(other)
+            if len(near):
+                near = near[overlaps(at)[near] >= needed(sizes[at], sizes[near])]
+                waiting[near] = False
+                reached += near.tolist()
         root[order[reached]] = order[reached].min()
     return root
 
