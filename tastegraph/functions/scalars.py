@@ -27,6 +27,15 @@ def compliment_total(*cols: Column) -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
+def is_json_value(text: Column) -> Column:
+    """True when the text is exactly one valid JSON value; text after it and single quotes make it invalid."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    valid = F.from_json(wrapped, "value string, corrupt string", strict)["corrupt"].isNull()
+    return F.coalesce(one_value & valid, F.lit(False))
+
+
 def checkin_size(time: Column) -> Column:
     """Size of a raw check-in ``time`` value.
 
@@ -35,9 +44,8 @@ def checkin_size(time: Column) -> Column:
     null.
     """
     text = time.cast("string")
-    trimmed = F.trim(text)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    is_array = trimmed.startswith("[") & trimmed.endswith("]")
+    is_object = text.rlike(r"^\s*\{[\s\S]*\}\s*$") & is_json_value(text)
+    is_array = text.rlike(r"^\s*\[[\s\S]*\]\s*$") & is_json_value(text)
     return F.coalesce(
         F.when(is_object, F.size(F.json_object_keys(text))),
         F.when(is_array, F.json_array_length(text)),
