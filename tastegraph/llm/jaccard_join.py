@@ -16,7 +16,8 @@ of copies costs about one comparison per member. Clusters above ``BLOCK`` sets a
 are compared by a task of their own.
 
 Documents without words (null or empty texts) are similar to nothing. Equal sets are one node, by a 64-bit hash. Small
-sets, where all equal groups could be empty, are hashed several times; the chance of missing a
+sets, where all equal groups could be empty, are hashed several times. Of large sets the first ``KEY_GROUPS`` groups
+are joined: any one of them is the same in a similar set with a probability above 1/e. The chance of missing a
 similar pair is below one in a billion.
 """
 
@@ -37,6 +38,7 @@ from tastegraph.llm.words import SPACED, mixed, slices, split_words
 COORDINATES = 64
 LEAF = 32
 BLOCK = 4096
+KEY_GROUPS = 48
 
 
 def size_classes(largest: int) -> np.ndarray:
@@ -58,8 +60,9 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         for repeat in range(1 if groups == 1 else -(-16 // groups)):
             seeded = mixed(shingles + np.uint64(repeat * 1_000_003 + 1))
             group = ((seeded >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-            content = np.zeros(groups, dtype=np.uint64)
-            np.add.at(content, group.astype(np.int64), mixed(seeded))
+            joined = group < KEY_GROUPS
+            content = np.zeros(min(groups, KEY_GROUPS), dtype=np.uint64)
+            np.add.at(content, group[joined].astype(np.int64), mixed(seeded[joined]))
             used = np.flatnonzero(content)
             keys.append(mixed(content[used] + np.uint64(int(limit) << 24) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     return np.unique(np.concatenate(keys))
