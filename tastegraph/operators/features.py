@@ -24,6 +24,7 @@ from tastegraph.functions.attributes import (
 )
 from tastegraph.functions.scalars import compliment_total, scale_latitude, scale_longitude
 from tastegraph.operators.activity import checkin_slots, latest_records, photo_counts, tip_likes
+from tastegraph.sources.tables import COMPLIMENT_COLUMNS
 
 # The seven user features, in model order.
 USER_FEATURES = [
@@ -50,13 +51,16 @@ BUSINESS_FEATURES = [
 ]
 # The three activity features, in model order.
 ACTIVITY_FEATURES = ["checkin_slots", "photo_count", "tip_likes"]
+# Part of a saved model's key; raise it whenever a feature is computed in another way.
+FEATURE_VERSION = 1
 # All 20 features in model order.
 FEATURES = USER_FEATURES + BUSINESS_FEATURES + ACTIVITY_FEATURES
 
 
 def user_features(reviewers: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """The seven user features from each user's latest profile record (by ``order_cols``)."""
-    current = latest_records(reviewers, "user_id", order_cols)
+    needed = ["user_id", "average_stars", "review_count", "fans", "useful", "funny", "cool", *COMPLIMENT_COLUMNS]
+    current = latest_records(reviewers.select(*needed, *(order_cols or ["updated_at"])), "user_id", order_cols)
     return current.select(
         "user_id",
         F.col("average_stars").cast("double").alias("user_avg_stars"),
@@ -71,7 +75,8 @@ def user_features(reviewers: DataFrame, order_cols: list[str] | None = None) ->
 
 def business_features(venues: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """The ten venue features from each venue's latest record (by ``order_cols``), attributes encoded."""
-    current = latest_records(venues, "business_id", order_cols)
+    needed = ["business_id", "stars", "review_count", "attributes", "longitude", "latitude", "is_open"]
+    current = latest_records(venues.select(*needed, *(order_cols or ["updated_at"])), "business_id", order_cols)
     attrs = F.col("attributes")
     return current.select(
         "business_id",

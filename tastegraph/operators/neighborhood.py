@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT_RATING, HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
-from tastegraph.operators.ratings import item_means, rating_matrix, user_means
+from tastegraph.operators.ratings import item_means, means_of_totals, pair_totals, rating_matrix, user_means
 from tastegraph.operators.similarity import pair_keys_of, pair_similarity, spread
 from tastegraph.session import scratch_root
 
@@ -131,11 +131,12 @@ def cf_training_aggregates(ratings: DataFrame, materialize: bool = True) -> tupl
     checkpoint folder, so the ratings are scanned and shuffled once instead of once per use, and
     a lost executor re-reads the written aggregates rather than recomputing them.
     """
-    matrix, means, users = rating_matrix(ratings), item_means(ratings), user_means(ratings)
-    if materialize:
-        scratch_root(ratings.sparkSession)
-        matrix, means, users = (df.checkpoint(eager=True) for df in (matrix, means, users))
-    return matrix, means, users
+    if not materialize:
+        return rating_matrix(ratings), item_means(ratings), user_means(ratings)
+    scratch_root(ratings.sparkSession)
+    pairs = pair_totals(ratings).checkpoint(eager=True)
+    means, users = (means_of_totals(pairs, key).checkpoint(eager=True) for key in ("business_id", "user_id"))
+    return pairs.select("business_id", "user_id", "stars"), means, users
 
 
 def item_cf_pair_scores(
@@ -228,49 +229,3 @@ def similarity_tier_profile(weighted: DataFrame, top_k: DataFrame) -> DataFrame:
         F.coalesce("zero_variance", F.lit(0)).cast("bigint").alias("zero_variance"),
         F.coalesce("negative_kept", F.lit(0)).cast("bigint").alias("negative_kept"),
     )
-
-
-def recommend_top_n(
-    matrix: DataFrame,
-    similar_top_k: DataFrame,
-    n: int = TOP_K,
-    k: int = TOP_K,
-    default: float = DEFAULT_RATING,
-) -> DataFrame:
-    """Top-``n`` unrated venues per user by item-based CF score.
-
-    The item model is each venue's list of most similar co-rated venues. Every rated venue ``j``
-    of a user proposes its similar venues ``c`` with weight ``w(j, c)`` and the user's rating of
-    ``j``; a candidate's score is the weighted mean over its ``k`` best proposers, as in the
-    request scorer. Work per user is bounded by (rated venues x list length), never by the
-    number of venues.
-    """
-    proposals = matrix.select("user_id", F.col("business_id").alias("source_id"), F.col("stars").alias("r")).join(
-        similar_top_k.select(
-            F.col("business_id").alias("source_id"), F.col("neighbor_id").alias("business_id"), "weight"
-        ),
-        "source_id",
-    )
-    unrated = proposals.join(matrix.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
-    w = Window.partitionBy("user_id", "business_id").orderBy(
-        rounded(F.col("weight"), ROUND_PLACES).desc(), F.col("source_id").asc()
-    )
-    kept = unrated.withColumn("k_rank", F.row_number().over(w)).filter(F.col("k_rank") <= k)
-    scored = kept.groupBy("user_id", "business_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_neighbors"),
-        F.sum(F.col("weight") * F.col("r")).alias("num"),
-        F.sum(F.abs(F.col("weight"))).alias("den"),
-    ).select(
-        "user_id",
-        "business_id",
-        "n_neighbors",
-        F.when(F.col("den") != 0, F.col("num") / F.col("den")).otherwise(F.lit(default)).alias("score"),
-    )
-    top = Window.partitionBy("user_id").orderBy(
-        rounded(F.col("score"), ROUND_PLACES).desc(), F.col("n_neighbors").desc(), F.col("business_id").asc()
-    )
-    return (
-        scored.withColumn("rank", F.row_number().over(top))
-        .filter(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "business_id", "score", "n_neighbors")
-    )

@@ -29,6 +29,23 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("business_id", "user_id").agg(F.max("stars").alias("stars"))
 
 
+def pair_totals(ratings: DataFrame) -> DataFrame:
+    """The rating matrix with the sum and number of each pair's rows, from which all means follow."""
+    return ratings.groupBy("business_id", "user_id").agg(
+        F.max("stars").alias("stars"),
+        F.sum("stars").alias("total"),
+        F.count("stars").alias("n_stars"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def means_of_totals(pairs: DataFrame, key: str) -> DataFrame:
+    """``item_means`` or ``user_means`` from ``pair_totals``, by ``key``."""
+    return pairs.groupBy(key).agg(
+        F.try_divide(F.sum("total"), F.sum("n_stars")).alias("mean_stars"), F.sum("n_rows").alias("n_ratings")
+    )
+
+
 def item_raters(ratings: DataFrame) -> DataFrame:
     """Distinct raters of every venue, sorted in binary order, with their number."""
     return (

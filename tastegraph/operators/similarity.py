@@ -158,8 +158,12 @@ def agreement_weight(sum_agreement: Column, n_common: Column) -> Column:
 
 
 def spread(n: Column, total: Column, total_sq: Column) -> Column:
-    """``n`` times the centred sum of squares, ``n * sum(x^2) - sum(x)^2``; 0 when all values are equal."""
-    return n * total_sq - total * total
+    """``n`` times the centred sum of squares, ``n * sum(x^2) - sum(x)^2``; 0 when all values are equal.
+
+    What is left of equal decimals such as 3.3 after rounding counts as 0.
+    """
+    raw = n * total_sq - total * total
+    return F.when(raw > F.lit(1e-12) * n * total_sq, raw).otherwise(F.lit(0.0))
 
 
 def pearson_weight(n: Column, sum_a: Column, sum_b: Column, sum_aa: Column, sum_bb: Column, sum_ab: Column) -> Column:

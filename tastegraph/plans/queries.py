@@ -1,7 +1,7 @@
 """The published queries, each a function of ``(spark, tables_dir)`` returning a DataFrame.
 
 ``tables_dir`` holds the review-site tables as ``<name>.parquet``. Every function reads the whole
-tables it needs and returns a lazy plan (model training and file writes run when called).
+tables it needs and returns a lazy plan (model training, table and file writes run when called).
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.config import ALPHA, MAX_DEPTH, N_TREES, TOP_K
+from tastegraph.config import ALPHA, TOP_K
 from tastegraph.functions.attributes import (
     encode_good_for_groups,
     encode_has_tv,
@@ -36,7 +36,7 @@ from tastegraph.plans.hybrid import align_scores as align, blend_scores as blend
 from tastegraph.session import new_scratch_dir
 from tastegraph.sources import csv_lines, json_records
 from tastegraph.sources.files import read_predictions_csv, write_predictions_csv
-from tastegraph.sources.tables import read_table
+from tastegraph.sources.tables import append_new, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -175,8 +175,18 @@ def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.drop_header_rows(_t(spark, tables_dir, "rating_lines"))
 
 
+def _stored(accepted: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
+    """Write both tables of one upload below ``folder``; returns the accepted rows as written."""
+    keys = ["file_name", "line_no"]
+    append_new(rejected, f"{folder}/quarantine", keys)
+    return append_new(accepted, f"{folder}/accepted", keys)
+
+
 def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.ingest_rating_lines(_t(spark, tables_dir, "rating_lines"))
+    """Valid ratings of the uploaded lines, written to a table of their own beside the quarantine."""
+    lines = _t(spark, tables_dir, "rating_lines")
+    accepted, rejected = csv_lines.ingest_rating_lines(lines), csv_lines.quarantined_rating_lines(lines)
+    return _stored(accepted, rejected, new_scratch_dir(spark, "uploaded_ratings"))
 
 
 def quarantined_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,31 +194,41 @@ def quarantined_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.ingest_request_lines(_t(spark, tables_dir, "rating_lines"))
+    """Requests of the uploaded lines, written to a table of their own beside the quarantine."""
+    lines = _t(spark, tables_dir, "rating_lines")
+    accepted, rejected = csv_lines.ingest_request_lines(lines), csv_lines.quarantined_request_lines(lines)
+    return _stored(accepted, rejected, new_scratch_dir(spark, "uploaded_requests"))
 
 
 def malformed_record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_records.malformed_record_lines(_t(spark, tables_dir, "record_lines"))
 
 
+def _parsed(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Records of ``kind``; its malformed lines are written to a quarantine table."""
+    lines = _t(spark, tables_dir, "record_lines").filter(F.col("kind") == kind)
+    json_records.malformed_record_lines(lines).write.parquet(new_scratch_dir(spark, f"malformed_{kind}_records"))
+    return json_records.parse_records(lines, kind)
+
+
 def parse_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_records.parse_records(_t(spark, tables_dir, "record_lines"), "user")
+    return _parsed(spark, tables_dir, "user")
 
 
 def parse_business_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_records.parse_records(_t(spark, tables_dir, "record_lines"), "business")
+    return _parsed(spark, tables_dir, "business")
 
 
 def parse_checkin_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_records.parse_records(_t(spark, tables_dir, "record_lines"), "checkin")
+    return _parsed(spark, tables_dir, "checkin")
 
 
 def parse_photo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_records.parse_records(_t(spark, tables_dir, "record_lines"), "photo")
+    return _parsed(spark, tables_dir, "photo")
 
 
 def parse_tip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return json_records.parse_records(_t(spark, tables_dir, "record_lines"), "tip")
+    return _parsed(spark, tables_dir, "tip")
 
 
 # ---------------------------------------------------------------- collaborative filtering
@@ -311,15 +331,6 @@ def similar_businesses_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_businesses_top_k(co_rated_item_similarity(spark, tables_dir), TOP_K)
 
 
-def user_recommendations_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = _t(spark, tables_dir, "ratings")
-    matrix = rating_ops.rating_matrix(ratings)
-    similar = similarity.similar_businesses_top_k(
-        similarity.co_rated_item_similarity(matrix, rating_ops.item_means(ratings)), TOP_K
-    )
-    return neighborhood.recommend_top_n(matrix, similar, n=TOP_K, k=TOP_K)
-
-
 # ---------------------------------------------------------------- segments and CF evaluation
 
 
@@ -452,22 +463,22 @@ def _training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _rating_model(spark: SparkSession, tables_dir: str):
+def _rating_model(spark: SparkSession, tables_dir: str, refit: bool = False):
     return model.load_or_fit_rating_model(
-        spark, _model_sources(spark, tables_dir), lambda: _training_features(spark, tables_dir)
+        spark, _model_sources(spark, tables_dir), lambda: _training_features(spark, tables_dir), refit=refit
     )
 
 
 def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fitted, _, _ = _rating_model(spark, tables_dir)
-    scored = fitted.transform(_training_features(spark, tables_dir))
-    fit = metrics.rmse(scored).select(
+    """Fit and save the model, also where a saved one exists, and report its settings and its fit."""
+    fitted, _, _ = _rating_model(spark, tables_dir, refit=True)
+    trees = fitted.stages[-1]
+    return metrics.rmse(fitted.transform(_training_features(spark, tables_dir))).select(
         F.col("n_scored").alias("n_train"),
-        F.lit(N_TREES).cast("int").alias("n_trees"),
-        F.lit(MAX_DEPTH).cast("int").alias("max_depth"),
+        F.lit(trees.getNumTrees).cast("int").alias("n_trees"),
+        F.lit(trees.getMaxDepth()).cast("int").alias("max_depth"),
         F.col("rmse").alias("train_rmse"),
     )
-    return fit
 
 
 def model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

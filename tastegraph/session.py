@@ -32,6 +32,12 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` of Hadoop for ``path``, resolved as Spark's readers and writers do."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tastegraph.session import hadoop_path
+
 # The eleven compliment counters of a reviewer profile, in the order the job adds them up.
 COMPLIMENT_COLUMNS = [
     "compliment_hot",
@@ -128,7 +130,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the Parquet table ``path`` lacks, and return the table.
+
+    A repeated or resumed run adds nothing twice. Of the stored rows only the key columns are read.
+    """
+    spark = rows.sparkSession
+    files, table = hadoop_path(spark, path)
+    if files.exists(table):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read table ``name`` as a stream of its files.
 
     The glob matches ``<name>.parquet`` whether it is one file or a folder of part files, so new

@@ -3,8 +3,7 @@
 Each micro-batch writes its changed rows into its own folder ``batch_id=<n>`` of the table,
 replacing that folder if the batch is replayed after a failure, so a batch's effect is applied
 exactly once. The current table is the row with the highest ``batch_id`` per key, resolved with a
-partial aggregate when it is read. A compaction job can rewrite the folders into one snapshot
-when the history grows long.
+partial aggregate when it is read.
 """
 
 from __future__ import annotations

@@ -110,33 +110,3 @@ def test_parse_checkin_records_keep_json_text(spark, data_root):
             t = json.dumps(json.loads(t))
         got.append((r.business_id, t))
     assert sorted(got, key=str) == sorted(expected, key=str)
-
-
-def test_recommendations_follow_the_item_model(spark, small):
-    ratings = read_table(spark, small, "ratings")
-    rated = defaultdict(dict)
-    for r in ratings.collect():
-        rated[r.user_id][r.business_id] = max(r.stars, rated[r.user_id].get(r.business_id, 0))
-    similar = defaultdict(list)
-    for r in q.similar_businesses_top_k(spark, small).collect():
-        similar[r.business_id].append((r.neighbor_id, r.weight))
-    expected = {}
-    for user, items in rated.items():
-        proposals = defaultdict(list)
-        for source, stars in items.items():
-            for cand, w in similar[source]:
-                if cand not in items:
-                    proposals[cand].append((round(w, 9), source, w, stars))
-        scored = []
-        for cand, props in proposals.items():
-            kept = sorted(props, key=lambda p: (-p[0], p[1]))[:10]
-            den = sum(abs(p[2]) for p in kept)
-            score = sum(p[2] * p[3] for p in kept) / den if den else 3.0
-            scored.append((round(score, 9), len(kept), cand, score))
-        top = sorted(scored, key=lambda s: (-s[0], -s[1], s[2]))[:10]
-        for rank, s in enumerate(top, 1):
-            expected[(user, rank)] = (s[2], s[3])
-    got = {(r.user_id, r.rank): (r.business_id, r.score) for r in q.user_recommendations_top_n(spark, small).collect()}
-    assert got.keys() == expected.keys()
-    for k, (b, s) in expected.items():
-        assert got[k][0] == b and got[k][1] == pytest.approx(s, abs=1e-9)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.operators import metrics
 from tastegraph.operators import model as model_module
-from tastegraph.operators.features import FEATURES, feature_table
+from tastegraph.operators.features import FEATURES, business_features, feature_table, user_features
 from tastegraph.operators.model import (
     MODEL_INPUTS,
     feature_importance,
@@ -114,12 +114,25 @@ def test_saved_model_is_reused(spark, tables, side):
     assert path3 != path1
 
 
-def test_training_partitions_use_cores_but_bound_rows():
+def test_refit_replaces_the_saved_model(spark, tables, side):
+    train = lambda: feature_table(tables["ratings"], *side, with_source_flags=True)
+    _, _, path = load_or_fit_rating_model(spark, [tables["ratings"]], train, n_trees=2)
+    _, n_rows, again = load_or_fit_rating_model(spark, [tables["ratings"]], train, n_trees=2, refit=True)
+    assert again == path and n_rows == tables["ratings"].count()
+
+
+def test_training_partitions_follow_the_cores():
     assert training_partitions(0, 8) == 1
     assert training_partitions(20_000, 8) == 1
     assert training_partitions(220_000, 8) == 8
-    assert training_partitions(220_000, 2) == 5
-    assert training_partitions(10_000_000, 8) == 200
+    assert training_partitions(220_000, 2) == 2
+    assert training_partitions(1_000_000_000, 3000) == 3000
+
+
+def test_features_read_only_the_needed_columns(tables):
+    for features, unread in ((user_features(tables["reviewers"]), "name"), (business_features(tables["venues"]), "city")):
+        plan = features._jdf.queryExecution().executedPlan().toString()
+        assert f"{unread}:string" not in plan and "ReadSchema" in plan
 
 
 def test_training_rows_are_whole_after_partitioning(spark):
