@@ -110,15 +110,17 @@ def _members(bitmap):
 
 
 def _sets(bitmap, words: int):
-    """``node, shingles`` of the documents whose set may be in a cluster."""
+    """``node, shingles`` of the documents whose set may be in a cluster; copies within a task are given once."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in batches:
             for _, texts in slices(batch, 0):
                 split, nodes, sets = split_words(texts, SPACED), [], []
                 for i in range(len(texts)):
                     shingles = split.shingles(i, words)
-                    if len(shingles) and passes(bitmap.value, np.array([node := set_hash(shingles)]))[0]:
+                    if len(shingles) and (node := set_hash(shingles)) not in given and passes(bitmap.value, np.array([node]))[0]:
+                        given.add(node)
                         nodes.append(node)
                         sets.append(shingles.tobytes())
                 if nodes:
@@ -175,34 +177,38 @@ def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _compare(percent: int):
     """Edges ``a, b`` that connect the similar sets of every cluster; the rows of a cluster follow each other."""
 
-    def edges(nodes: list[int], sets: list[bytes]) -> list[tuple[int, int]]:
-        distinct = dict(zip(nodes, sets, strict=True))
-        nodes = list(distinct)
-        roots = connected([np.frombuffer(s, dtype=np.uint64) for s in distinct.values()], percent)
+    def edges(sets: dict[int, bytes]) -> list[tuple[int, int]]:
+        if len(sets) < 2:
+            return []
+        nodes = list(sets)
+        roots = connected([np.frombuffer(s, dtype=np.uint64) for s in sets.values()], percent)
         return [(nodes[i], nodes[r]) for i, r in enumerate(roots) if i != r]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, nodes, sets = None, [], []
+        current, sets = None, {}
         pack = lambda found: pa.RecordBatch.from_arrays([pa.array([e[i] for e in found], pa.int64()) for i in (0, 1)], ["a", "b"])
         for batch in batches:
             found = []
             for cluster, node, shingles in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if cluster != current:
-                    found += edges(nodes, sets) if len(nodes) > 1 else []
-                    current, nodes, sets = cluster, [], []
-                nodes.append(node)
-                sets.append(shingles)
+                    found += edges(sets)
+                    current, sets = cluster, {}
+                sets.setdefault(node, shingles)
             yield pack(found)
-        if len(nodes) > 1:
-            yield pack(edges(nodes, sets))
+        yield pack(edges(sets))
 
     return compare
 
 
 def _blocks(clusters: DataFrame) -> DataFrame:
-    """``task, node``: small clusters are one task; of large ones every pair of blocks is a task."""
+    """``task, node``: small clusters are one task; of large ones every pair of blocks is a task.
+
+    The large clusters are written first: Spark then broadcasts the few rows or splits a cluster that fills a partition.
+    """
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = clusters.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    large = saved(sizes.filter("blocks > 1"), "jaccard-large")
+    placed = clusters.join(large, "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return other.select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "node")
 
@@ -234,11 +240,12 @@ def similar_groups(
     sets = texts.select("text").mapInArrow(_sets(node_filter, words), "node bigint, shingles binary")
     tasks = _blocks(clusters).join(sets, "node").select("task", "node", "shingles")
     edges = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(percent), "a bigint, b bigint")
-    found = components(edges)
+    found = saved(components(edges), "jaccard-links")
 
     labelled = described.select("id", "n_shingles", F.col("node").alias("own")).join(found, F.col("own") == F.col("node"), "left")
     labelled = labelled.select("id", "n_shingles", F.coalesce("root", "own").alias("label"))
-    least = labelled.filter("label is not null").groupBy("label").agg(F.min("id").alias("least"))
+    least = labelled.filter("label is not null").groupBy("label").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n"))
+    least = saved(least.filter("n > 1").drop("n"), "jaccard-groups")
     return labelled.join(least, "label", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("group_id"))
 
 
