@@ -4,15 +4,19 @@ A notice and a part of a document are aligned on the words that occur exactly on
 words that has the same order on both sides is kept, and the gaps between them are aligned again in the same way. The share of the
 notice's words that found a partner is its coverage, so changed, missing or added words lower the score but don't hide a notice.
 
-Alignments start wherever a document uses one of a notice's ``SEEDS`` rarest words; a notice that lacks them all is
-not reported. Null and empty texts have no notices.
+A copy with the least coverage lacks a known number of the notice's words. Alignments start at the notice's longest words, one
+more than that number, so every such copy has a start. Texts are only searched where enough long words lie close
+together. Null and empty texts have no notices.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.license_texts import NOTICES
-from tastegraph.llm.words import ALPHANUMERIC, slices, split_words
+from tastegraph.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 MIN_COVERAGE = 0.8
-SEEDS = 2
+
+
+@dataclass
+class Notice:
+    """Word hashes of a notice. ``places`` has its longest words' places, twice the number that a copy may lack and one more."""
+
+    license: str
+    words: list[int]
+    needed: int
+    places: list[int]
+
+    @property
+    def lacking(self) -> int:
+        return len(self.words) - self.needed
+
+    @property
+    def slack(self) -> int:
+        """How many words a copy may have before or after the places where they are expected."""
+        return max(2, len(self.words) // 4)
 
 
 def increasing(values: list[int]) -> list[int]:
@@ -61,31 +83,40 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _hashed(notices: dict[str, list[str]]) -> list[tuple[str, list[int], list[tuple[int, int]]]]:
-    """``license, word hashes, (seed word, its place)`` of every notice; seeds are rare among the notices, then long."""
-    names = [name for name, texts in notices.items() for _ in texts]
-    texts = [text.encode() for texts in notices.values() for text in texts]
-    words = split_words(texts, ALPHANUMERIC)
-    lists = [words.hashes[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-    uses = Counter(word for own in lists for word in set(own))
-    seeds = [sorted((uses[w], own.count(w), i, w) for i, w in enumerate(own))[:SEEDS] for own in lists]
-    return [(name, own, [(w, i) for *_, i, w in found]) for name, own, found in zip(names, lists, seeds, strict=True)]
+def _hashed(notices: dict[str, list[str]], min_coverage: float) -> list[Notice]:
+    found = []
+    for name, texts in notices.items():
+        for text in texts:
+            plain = re.findall("[0-9a-z\x80-\U0010ffff]+", text.lower())
+            words = split_words([text.encode()], ALPHANUMERIC).hashes.tolist()
+            needed = ceil(min_coverage * len(words) - 1e-9)
+            places = sorted(range(len(words)), key=lambda i: (-len(plain[i]), i))
+            found.append(Notice(name, words, needed, places[: 2 * (len(words) - needed) + 1]))
+    return found
+
+
+def texts_with_notice(words: Words, notice: Notice) -> np.ndarray:
+    """Numbers of the texts that can have a copy: it has more of the long words than a copy may lack, close together."""
+    at = np.flatnonzero(np.isin(words.hashes, np.array([notice.words[i] for i in notice.places], dtype=np.uint64)))
+    first, last = at[: max(0, len(at) - notice.lacking)], at[notice.lacking :]
+    near = (last - first < len(notice.words) + 2 * notice.slack) & (words.text_no[first] == words.text_no[last])
+    return np.unique(words.text_no[first[near]])
 
 
-def notices_in(words: np.ndarray, notices, min_coverage: float) -> list[dict]:
+def notices_in(words: np.ndarray, notices: list[Notice]) -> list[dict]:
     """Notices of one text: the best one where several overlap. ``start`` and ``end`` count words."""
     found = []
-    for name, notice, seeds in notices:
-        slack = max(2, len(notice) // 4)
-        for seed, place in seeds:
-            for at in np.flatnonzero(words == np.uint64(seed)).tolist():
-                start = max(0, at - place - slack)
-                part = words[start : at - place + len(notice) + slack].tolist()
-                if len(set(notice) & set(part)) < min_coverage * len(set(notice)):
-                    continue
-                pairs = align(notice, part)
-                if len(pairs) >= min_coverage * len(notice):
-                    found.append((len(pairs), len(pairs) / len(notice), name, start + pairs[0][1], start + pairs[-1][1] + 1))
+    for notice in notices:
+        n, uses = len(notice.words), Counter(notice.words)
+        seeds = notice.places[: notice.lacking + 1]
+        for begin in sorted({at - i for i in seeds for at in np.flatnonzero(words == np.uint64(notice.words[i])).tolist()}):
+            start = max(0, begin - notice.slack)
+            part = words[start : begin + n + notice.slack].tolist()
+            if (uses & Counter(part)).total() < notice.needed:
+                continue
+            pairs = align(notice.words, part)
+            if len(pairs) >= notice.needed:
+                found.append((len(pairs), len(pairs) / n, notice.license, start + pairs[0][1], start + pairs[-1][1] + 1))
     kept = []
     for _, coverage, name, start, end in sorted(set(found), key=lambda f: (-f[0], -f[1], f[2:])):
         if all(end <= k["start"] or start >= k["end"] for k in kept):
@@ -101,8 +132,7 @@ def find_licenses(
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """One row per document: ``id, licenses``, an array of ``license, coverage, start, end`` in the order of the text."""
-    hashed = _hashed(notices)
-    seeds = np.unique(np.array([word for _, _, own in hashed for word, _ in own], dtype=np.uint64))
+    hashed = _hashed(notices, min_coverage)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     found_type = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -111,10 +141,12 @@ def find_licenses(
         for batch in batches:
             for first, part in slices(batch, 1):
                 words = split_words(part, ALPHANUMERIC)
-                place = np.minimum(np.searchsorted(seeds, words.hashes), len(seeds) - 1)
-                found = [[] for _ in part]
-                for i in np.unique(words.text_no[seeds[place] == words.hashes]).tolist():
-                    found[i] = notices_in(words.hashes[words.first[i] : words.first[i + 1]], hashed, min_coverage)
+                found, possible = [[] for _ in part], {}
+                for notice in hashed:
+                    for i in texts_with_notice(words, notice).tolist():
+                        possible.setdefault(i, []).append(notice)
+                for i, own in possible.items():
+                    found[i] = notices_in(words.hashes[words.first[i] : words.first[i + 1]], own)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(found, found_type)], ["id", "licenses"])
 
     return texts.mapInArrow(scan, f"id {kind}, licenses array<struct<license:string,coverage:double,start:bigint,end:bigint>>")
