@@ -22,7 +22,18 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 ADDRESS = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-BANK_ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+#: Characters of a bank account by country. The end of an account can't be seen in the text when capitals or numbers follow it.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_COUNTRIES = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+_ACCOUNTS = [rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items()]
+BANK_ACCOUNT = rf"(?:{'|'.join(_ACCOUNTS)}|(?!{_COUNTRIES})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}})(?![A-Za-z0-9])"
+#: Only the first characters are matched, so that a wrong candidate doesn't hide an account that starts within it.
+ACCOUNT_START = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?={BANK_ACCOUNT})[A-Z0-9]{{4}}"
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -31,7 +42,7 @@ PATTERNS = {
     "ip": ADDRESS,
     "card": CARD,
     "phone": PHONE,
-    "iban": BANK_ACCOUNT,
+    "iban": ACCOUNT_START,
     "ssn": SOCIAL_SECURITY,
 }
 KINDS = tuple(PATTERNS)
@@ -65,6 +76,16 @@ def valid_bank_account(value: Column) -> Column:
     return F.aggregate(chars, F.lit(0), take) == 1
 
 
+def _whole_accounts(text: Column, starts: Column) -> Column:
+    """Extend spans of ``ACCOUNT_START`` to the whole accounts."""
+
+    def extend(s: Column) -> Column:
+        value = F.regexp_extract(F.substring(text, s["start"] + 1, F.lit(72)), f"^{BANK_ACCOUNT}", 0)
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.transform(starts, extend)
+
+
 def _valid(kind: str, span: Column) -> Column:
     value = span["value"]
     if kind == "ip":
@@ -108,6 +129,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", min_score: fl
     work = packed(docs, text=text_or_empty(text_column))
     work = work.select("row", "text", *[matches(text, p).alias(k) for k, p in PATTERNS.items()])
     work = work.select("row", "text", *[located(text, p, F.col(k)).alias(k) for k, p in PATTERNS.items()])
+    work = work.withColumn("iban", _whole_accounts(text, F.col("iban")))
     found = [_scored(text, F.col(k), k) for k in KINDS]
     kept = F.filter(F.concat(*found), lambda s: s["kind"].isin(*ALWAYS) | (s["score"] >= min_score))
     return unpacked(work, personal_data=F.array_sort(kept))
