@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from tastegraph.llm.fingerprints import compare_with_next
 from tastegraph.llm.jaccard_join import similar_groups
 from tastegraph.llm.licenses import find_licenses
 from tastegraph.llm.mixing import sample_counts
+from tastegraph.llm.packing import pack_documents
 from tastegraph.llm.personal_data import ALWAYS, find_personal_data
 from tastegraph.llm.secrets import scan_secrets
 from tastegraph.llm.spans import listed
 from tastegraph.llm.substrings import remove_repeats
+from tastegraph.llm.token_alignment import align_tokenizers, weigh_links
 from tastegraph.llm.toxicity import score_toxicity
 
 FIXED_SECRETS = ("assign", "access", "hex")
@@ -113,3 +117,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document, with the share of each notice's words that is there."""
     return find_licenses(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of 4,096 tokens: one row per piece, with a checksum of its tokens."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), file, end_id=2)
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how usual its links are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokenizers(read_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
