@@ -16,9 +16,8 @@ only one text at a time is held whole. Other columns are ignored.
 from __future__ import annotations
 
 import gc
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,72 +26,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.frames import saved
-from tastegraph.llm.tokens import Remembered, byte_level_tokens, piece_tokens, spaced_words
+from tastegraph.llm.tokens import Remembered, Tokens, byte_level_tokens, piece_tokens, spaced_words
 from tastegraph.llm.words import slices
 
-NO_LINKS = np.empty(0, dtype=np.int64).tobytes()
-
-
-def shared_cuts(a: list[int], b: list[int]) -> list[int]:
-    """Offsets in both of two rising lists that end with the same offset, found from the middle outwards."""
-    found, open_ = [a[-1]], [(0, len(a) - 1, 0, len(b) - 1)]
-    while open_:
-        a_from, a_to, b_from, b_to = open_.pop()
-        middle = (a_from + a_to) // 2
-        for step in range(a_to - a_from + 1):
-            at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not a_from <= at < a_to:
-                continue
-            in_b = bisect_left(b, a[at], b_from, b_to)
-            if in_b < b_to and b[in_b] == a[at]:
-                found.append(a[at])
-                open_ += [(a_from, at, b_from, in_b), (at + 1, a_to, in_b + 1, b_to)]
-                break
-    return sorted(found)
-
-
-def align(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[int]]]:
-    """Groups of the ids of two tokenizations, given as ids with their bytes."""
-    a_ends, b_ends = (list(accumulate(len(data) for _, data in tokens)) for tokens in (a, b))
-    i = j = 0
-    for cut in shared_cuts(a_ends, b_ends):
-        p, q = bisect_left(a_ends, cut, i) + 1, bisect_left(b_ends, cut, j) + 1
-        yield [number for number, _ in a[i:p]], [number for number, _ in b[j:q]]
-        i, j = p, q
-
-
-def _align_words(a_model: bytes, b_model: bytes):
-    a_tokens, b_tokens = byte_level_tokens(a_model), piece_tokens(b_model)
-
-    def compute(words: list[str]) -> list[tuple | None]:
-        """Per word: its groups as text, the numbers of both tokens and of groups, and the linked ids in 64 bits each."""
-        found = []
-        for word, a, b in zip(words, a_tokens(words), b_tokens(words), strict=True):
-            data = word.encode()
-            if b"".join(t for _, t in a) != data or b"".join(t for _, t in b) != data:
-                found.append(None)
-                continue
-            groups = list(align(a, b))
-            text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            links = np.array([i << 32 | j for x, y in groups for i in x for j in y], dtype=np.int64)
-            found.append((text, np.array([len(a), len(b), len(groups)], dtype=np.int64).tobytes(), links.tobytes()))
-        return found
-
-    return Remembered(compute, 200_000)
+#: Bytes of a 64-bit integer.
+INT = 8
+
+
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which of the rising offsets ``a_ends`` are in ``b_ends`` too, looked for in the stretches ``first[i]:last[i]`` of ``a_ends``.
+
+    All stretches are divided at the same time: each at its shared cut nearest to the middle, tried from there outwards.
+    """
+    found, tried = np.zeros(len(a_ends), dtype=bool), np.zeros(len(first), dtype=np.int64)
+    while len(first):
+        at = (first + last) // 2 + (tried + 1) // 2 * np.where(tried % 2, 1, -1)
+        inside = (at >= first) & (at < last)
+        offset = a_ends[np.where(inside, at, 0)]
+        hit = inside & (b_ends[np.minimum(np.searchsorted(b_ends, offset), len(b_ends) - 1)] == offset)
+        found[at[hit]] = True
+        on = ~hit & (tried < last - first)
+        tried = np.concatenate((tried[on] + 1, np.zeros(2 * hit.sum(), dtype=np.int64)))
+        first, last = np.concatenate((first[on], first[hit], at[hit] + 1)), np.concatenate((last[on], at[hit], last[hit]))
+        open_ = first < last
+        first, last, tried = first[open_], last[open_], tried[open_]
+    return found
+
+
+def _parts(data: str | bytes, sizes: np.ndarray, unit: int = 1) -> list:
+    """Consecutive parts of ``data`` with so many units each."""
+    ends = (np.cumsum(sizes) * unit).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def align_words(words: list[str], a: Tokens, b: Tokens) -> list[tuple | None]:
+    """Per word: its groups as text, the numbers of both tokens and of groups, and the linked ids in 64 bits each.
+
+    A word that a tokenizer changes gives ``None``.
+    """
+    a_ids, b_ids = a.encode(words), b.encode(words)
+    same = [a.text(x) == b.text(y) == word.encode() for word, x, y in zip(words, a_ids, b_ids, strict=True)]
+    if not all(same):
+        kept = iter(align_words([w for w, ok in zip(words, same, strict=True) if ok], a, b))
+        return [next(kept) if ok else None for ok in same]
+    if not words:
+        return []
+    n_a, n_b = (np.array([len(ids) for ids in side]) for side in (a_ids, b_ids))
+    a_ids, b_ids = (np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in (a_ids, b_ids))
+    a_ends, b_ends, last = np.cumsum(a.sizes[a_ids]), np.cumsum(b.sizes[b_ids]), np.cumsum(n_a) - 1
+    cut = shared_cuts(a_ends, b_ends, last + 1 - n_a, last)
+    cut[last] = True
+    a_group, b_group = np.cumsum(cut) - cut, np.searchsorted(a_ends[cut], b_ends)
+    in_a, in_b = np.bincount(a_group), np.bincount(b_group)
+    n_groups = np.diff(np.append(0, np.cumsum(cut)[last]))
+
+    times = in_b[a_group]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    links = np.repeat(a_ids, times) << 32 | b_ids[np.repeat((np.cumsum(in_b) - in_b)[a_group], times) + nth]
+    n_links = np.add.reduceat(times, last + 1 - n_a)
+
+    order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
+    marks = np.full(len(order), ",")
+    ends = np.cumsum(np.stack((in_a, in_b), 1).ravel()) - 1
+    marks[ends[::2]], marks[ends[1::2]] = "|", ";"
+    names = [f"{i}{m}" for i, m in zip(np.concatenate((a_ids, b_ids))[order].tolist(), marks.tolist(), strict=True)]
+    texts = ["".join(part) for part in _parts(names, n_a + n_b)]
+    sizes = _parts(np.stack((n_a, n_b, n_groups), 1).astype(np.int64).tobytes(), np.full(len(words), 3), INT)
+    return list(zip(texts, sizes, _parts(links.tobytes(), n_links, INT), strict=True))
 
 
 def _align_texts(a_model: bytes, b_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # the remembered words hold no cycles, and searching many of them for some takes long
-        aligned = _align_words(a_model, b_model)
+        a, b = byte_level_tokens(a_model), piece_tokens(b_model)
+        aligned = Remembered(lambda words: align_words(words, a, b))
         for batch in batches:
             for start, texts in slices(batch, 1):
                 groups, sizes, ids, counts, ends = [], [], [], [], [0]
                 for words in aligned([spaced_words(f" {t.decode()}") if t else [] for t in texts]):
                     whole = words if None not in words else []
-                    groups.append(";".join([w[0] for w in whole]))
+                    groups.append("".join([w[0] for w in whole])[:-1])
                     sizes.append(np.frombuffer(b"".join([w[1] for w in whole]), dtype=np.int64).reshape(-1, 3).sum(0))
-                    links = np.frombuffer(b"".join([w[2] for w in whole]) or NO_LINKS, dtype=np.int64)
+                    links = np.frombuffer(b"".join([w[2] for w in whole]), dtype=np.int64)
                     own, times = np.unique(links, return_counts=True)
                     ids.append(own)
                     counts.append(times)

@@ -137,18 +137,31 @@ def word_encoder(model: bytes) -> Remembered:
     return Remembered(lambda words: [b"".join(ids) for ids in stems([split_ending(word) for word in words])])
 
 
-def byte_level_tokens(model: bytes):
-    """A function from texts to their tokens, as ids with their bytes, for a byte-level tokenizer file."""
+class Tokens:
+    """Ids of texts by ``encode`` and the bytes that each id stands for."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], data: list[bytes]):
+        self.encode, self.data = encode, data
+        self.sizes = np.array([len(d) for d in data])
+
+    def text(self, ids: list[int]) -> bytes:
+        return b"".join([self.data[i] for i in ids])
+
+
+def byte_level_tokens(model: bytes) -> Tokens:
+    """Tokens of a byte-level tokenizer file; names of special tokens in a text are plain text."""
     import tiktoken
 
     vocabulary = byte_vocabulary(model)
     ranked = tiktoken.Encoding("texts", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=vocabulary, special_tokens={})
-    data = {number: token for token, number in vocabulary.items()}
-    return lambda texts: [[(i, data[i]) for i in ranked.encode_ordinary(text)] for text in texts]
+    data = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        data[number] = token
+    return Tokens(lambda texts: [ranked.encode_ordinary(text) for text in texts], data)
 
 
-def piece_tokens(model: bytes):
-    """The same for a piece model, whose tokenizer puts a space before each text: here the texts start with it."""
+def piece_tokens(model: bytes) -> Tokens:
+    """Tokens of a piece model. Its tokenizer puts a space before each text; here the texts start with it."""
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
@@ -156,4 +169,4 @@ def piece_tokens(model: bytes):
         bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
         for i in range(pieces.get_piece_size())
     ]
-    return lambda texts: [[(i, data[i]) for i in ids] for ids in pieces.encode([text[1:] for text in texts], num_threads=1)]
+    return Tokens(lambda texts: pieces.encode([text[1:] for text in texts], num_threads=1), data)

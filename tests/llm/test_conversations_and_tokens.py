@@ -199,7 +199,11 @@ def test_alignment(docs, files):
 
 
 def test_shared_cuts():
+    """Several stretches at a time, each ending with a shared cut."""
     r = random.Random(9)
     for _ in range(300):
-        a, b = (sorted({*r.sample(range(1, 60), r.randrange(0, 40)), 60}) for _ in range(2))
-        assert token_alignment.shared_cuts(a, b) == sorted(set(a) & set(b))
+        a, b = (sorted({*r.sample(range(1, 200), r.randrange(0, 150)), 60, 130, 200}) for _ in range(2))
+        last = np.array([a.index(60), a.index(130), a.index(200)])
+        found = token_alignment.shared_cuts(np.array(a), np.array(b), np.array([0, *(last[:-1] + 1)]), last)
+        found[last] = True
+        assert np.array(a)[found].tolist() == sorted(set(a) & set(b))
