@@ -50,6 +50,20 @@ def _salted_sides(matrix: DataFrame, hot_user_rows: int) -> tuple[DataFrame, Dat
     return left, right
 
 
+def _co_rating_sums(x: Column, y: Column, scale: float, prefix: str = "") -> list[Column]:
+    """Statistics of the common raters' ratings ``x`` and ``y``; rows where both are null don't count."""
+    sums = {
+        "n_common": F.count(x),
+        "sum_a": F.sum(x),
+        "sum_b": F.sum(y),
+        "sum_aa": F.sum(x * x),
+        "sum_bb": F.sum(y * y),
+        "sum_ab": F.sum(x * y),
+        "sum_agreement": F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)),
+    }
+    return [column.alias(f"{prefix}{name}") for name, column in sums.items()]
+
+
 def co_rating_stats(
     matrix: DataFrame,
     pairs: DataFrame | None = None,
@@ -76,16 +90,7 @@ def co_rating_stats(
         (left["user_id"] == right["user_id"]) & (left["salt"] == right["salt"]) & order,
         "inner",
     ).select(left["item_a"], right["item_b"], left["x"], right["y"])
-    x, y = F.col("x"), F.col("y")
-    stats = joined.groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(x).alias("sum_a"),
-        F.sum(y).alias("sum_b"),
-        F.sum(x * x).alias("sum_aa"),
-        F.sum(y * y).alias("sum_bb"),
-        F.sum(x * y).alias("sum_ab"),
-        F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)).alias("sum_agreement"),
-    )
+    stats = joined.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
     if pairs is not None:
         stats = stats.join(pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
     return stats
@@ -124,16 +129,7 @@ def co_rating_stats_touching(
         F.when(first, joined["x"]).otherwise(joined["y"]).alias("x"),
         F.when(first, joined["y"]).otherwise(joined["x"]).alias("y"),
     )
-    x, y = F.col("x"), F.col("y")
-    return pairs.groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(x).alias("sum_a"),
-        F.sum(y).alias("sum_b"),
-        F.sum(x * x).alias("sum_aa"),
-        F.sum(y * y).alias("sum_bb"),
-        F.sum(x * y).alias("sum_ab"),
-        F.sum((F.lit(scale) - F.abs(x - y)) / F.lit(scale)).alias("sum_agreement"),
-    )
+    return pairs.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
 
 
 def weigh_stats(stats: DataFrame, means: DataFrame, scale: float = RATING_SCALE) -> DataFrame:
@@ -263,3 +259,57 @@ def pair_keys_of(candidates: DataFrame) -> DataFrame:
     """Distinct unordered (target, neighbour) pairs of neighbour candidates, as ``item_a <= item_b``."""
     a, b = pair_key(F.col("business_id"), F.col("neighbor_id"))
     return candidates.select(a.alias("item_a"), b.alias("item_b")).distinct()
+
+
+def similarity_drift(
+    ratings: DataFrame, cutoff: str, hot_user_rows: int = HOT_USER_ROWS, scale: float = RATING_SCALE
+) -> DataFrame:
+    """Similarity of every co-rated pair of venues from the ratings before ``cutoff`` and from all ratings.
+
+    Both snapshots come from one join: a (venue, user) pair carries its rating in either, and the statistics of the older one
+    count the raters who had rated both venues by then. Ratings without a time are new. ``weight_old`` and ``drift`` are
+    null where no user had rated both. Weights and drift are rounded to 9 places.
+    """
+    old = F.when(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"), F.col("stars"))
+    matrix = ratings.groupBy("business_id", "user_id").agg(F.struct(F.max("stars").alias("new"), F.max(old).alias("old")).alias("stars"))
+    means = ratings.groupBy("business_id").agg(F.avg("stars").alias("new"), F.avg(old).alias("old"))
+    left, right = _salted_sides(matrix, hot_user_rows)
+    same_rater = (left["user_id"] == right["user_id"]) & (left["salt"] == right["salt"]) & (left["item_a"] < right["item_b"])
+    joined = left.join(right, same_rater).select("item_a", "item_b", "x", "y")
+    by_then = F.col("x.old").isNotNull() & F.col("y.old").isNotNull()
+    stats = joined.groupBy("item_a", "item_b").agg(
+        *_co_rating_sums(F.col("x.new"), F.col("y.new"), scale, "new_"),
+        *_co_rating_sums(F.when(by_then, F.col("x.old")), F.when(by_then, F.col("y.old")), scale, "old_"),
+    )
+    for side in ("a", "b"):
+        own = means.select(
+            F.col("business_id").alias(f"item_{side}"), F.col("new").alias(f"new_mean_{side}"), F.col("old").alias(f"old_mean_{side}")
+        )
+        stats = stats.join(own, f"item_{side}", "left")
+    weights = stats.withColumns(
+        {
+            "weight_new": tier_weight("new_", scale),
+            "weight_old": F.when(F.col("old_n_common") > 0, tier_weight("old_", scale)),
+        }
+    )
+    return weights.select(
+        "item_a",
+        "item_b",
+        F.col("old_n_common").alias("n_common_old"),
+        F.col("new_n_common").alias("n_common_new"),
+        rounded(F.col("weight_old"), ROUND_PLACES).alias("weight_old"),
+        rounded(F.col("weight_new"), ROUND_PLACES).alias("weight_new"),
+        rounded(F.col("weight_new") - F.col("weight_old"), ROUND_PLACES).alias("drift"),
+    )
+
+
+def drift_summary(drift: DataFrame) -> DataFrame:
+    """One row that tells whether a refresh pays: pairs, new and changed ones, and how far the weights moved."""
+    moved = F.abs("drift")
+    return drift.agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("n_common_old") == 0).alias("n_new_pairs"),
+        F.count_if(moved > 0).alias("n_changed"),
+        F.avg(moved).alias("mean_move"),
+        F.max(moved).alias("largest_move"),
+    )

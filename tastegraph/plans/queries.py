@@ -18,7 +18,7 @@ from tastegraph.functions.attributes import (
     encode_wifi,
 )
 from tastegraph.functions.scalars import compliment_total, scale_latitude, scale_longitude
-from tastegraph.operators import activity, metrics, model, neighborhood, ratings as rating_ops, similarity
+from tastegraph.operators import activity, backtest, metrics, model, neighborhood, ratings as rating_ops, similarity
 from tastegraph.operators.features import (
     BUSINESS_FEATURES,
     FEATURES,
@@ -33,6 +33,7 @@ from tastegraph.operators.features import (
 )
 from tastegraph.operators.graph import rating_graph_components as graph_components
 from tastegraph.plans.hybrid import align_scores as align, blend_scores as blend, predict_hybrid, venue_mean_scores
+from tastegraph.plans.request_files import score_request_files as score_files
 from tastegraph.session import new_scratch_dir
 from tastegraph.sources import csv_lines, json_records
 from tastegraph.sources.files import read_predictions_csv, write_predictions_csv
@@ -331,6 +332,15 @@ def similar_businesses_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_businesses_top_k(co_rated_item_similarity(spark, tables_dir), TOP_K)
 
 
+def similarity_drift(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Change of all venue similarities since ``cutoff``, written beside its summary."""
+    folder = new_scratch_dir(spark, "similarity_drift")
+    similarity.similarity_drift(_t(spark, tables_dir, "ratings"), cutoff).write.parquet(f"{folder}/pairs")
+    drift = spark.read.parquet(f"{folder}/pairs")
+    similarity.drift_summary(drift).write.json(f"{folder}/summary.json")
+    return drift
+
+
 # ---------------------------------------------------------------- segments and CF evaluation
 
 
@@ -368,6 +378,18 @@ def cf_error_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.error_by_segment(_segmented_cf(spark, tables_dir))
 
 
+def cf_latest_rating_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CF scores of every user's latest venue from all other ratings; both sets and the error report are written."""
+    folder = new_scratch_dir(spark, "cf_latest_rating_backtest")
+    for name, rows in zip(("training", "validation"), backtest.hold_out_latest(_t(spark, tables_dir, "ratings")), strict=True):
+        rows.write.parquet(f"{folder}/{name}")
+    training, validation = (spark.read.parquet(f"{folder}/{name}") for name in ("training", "validation"))
+    neighborhood.predict_item_cf(training, validation).write.parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    metrics.error_report(predictions).write.json(f"{folder}/error_report.json")
+    return predictions
+
+
 # ---------------------------------------------------------------- blends with the venue-mean stand-in
 
 
@@ -520,9 +542,32 @@ def hybrid_error_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.error_by_segment(hybrid.join(classified, ["user_id", "business_id"], "left"))
 
 
+def ranking_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the CF, model and blended scores order two of a user's labelled requests as the labels do."""
+    fitted, _, _ = _rating_model(spark, tables_dir)
+    labelled = _t(spark, tables_dir, "requests").filter(F.col("stars").isNotNull())
+    liked = labelled.groupBy("user_id", "business_id").agg(F.max("stars").alias("stars"))
+    scored = predict_hybrid(_t(spark, tables_dir, "ratings"), liked, *_side_tables(spark, tables_dir), fitted)
+    return metrics.ranking_accuracy(scored, {"cf": "cf", "model": "model", "hybrid": "prediction"})
+
+
+def model_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the rating model after each of its trees, on the training ratings and on the labelled requests."""
+    fitted, _, _ = _rating_model(spark, tables_dir)
+    requests = build_feature_table(_t(spark, tables_dir, "requests"), *_side_tables(spark, tables_dir), with_source_flags=True)
+    return model.learning_curve(fitted, train=_training_features(spark, tables_dir), validation=requests)
+
+
 # ---------------------------------------------------------------- files
 
 
+def score_request_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blended scores of every uploaded request file, written as one predictions file per upload and read back."""
+    fitted, _, _ = _rating_model(spark, tables_dir)
+    lines, ratings = _t(spark, tables_dir, "rating_lines"), _t(spark, tables_dir, "ratings")
+    return score_files(lines, ratings, _side_tables(spark, tables_dir), fitted, new_scratch_dir(spark, "request_files"))
+
+
 def write_cf_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the CF predictions as one CSV file in the job's format and read the file back."""
     path = f"{new_scratch_dir(spark, 'cf_predictions')}/predictions.csv"

@@ -102,6 +102,18 @@ FROM {source} WHERE stars IS NOT NULL"""
 _SEGMENTS = "(VALUES ('warm'), ('cold_user'), ('cold_item'), ('cold_both')) AS seg(segment)"
 
 ITEM_CF_PREDICTIONS_SQL = _cf("SELECT user_id, business_id, stars, prediction FROM cf")
+#: The held-out venues take the place of the requests, the other ratings that of the ratings.
+CF_LATEST_RATING_BACKTEST_SQL = ITEM_CF_PREDICTIONS_SQL.replace(
+    "WITH ",
+    """WITH venues_of_user AS (
+  SELECT user_id, business_id, max(stars) AS stars, count(*) OVER (PARTITION BY user_id) AS n,
+         row_number() OVER (PARTITION BY user_id ORDER BY max(rated_at) DESC NULLS LAST, business_id) AS latest
+  FROM ratings GROUP BY user_id, business_id),
+requests AS (SELECT user_id, business_id, stars FROM venues_of_user WHERE latest = 1 AND n > 1),
+ratings AS (SELECT * FROM ratings ANTI JOIN requests USING (user_id, business_id)),
+""",
+    1,
+)
 CLASSIFY_PAIRS_SQL = _cf("SELECT user_id, business_id, user_known, item_known, segment FROM cls")
 NEIGHBOR_CANDIDATES_SQL = _cf("SELECT user_id, business_id, neighbor_id, neighbor_stars FROM cand")
 PAIR_KEYS_SQL = _cf("SELECT item_a, item_b FROM pk")
@@ -210,6 +222,14 @@ SELECT business_id, rank::INTEGER AS rank, neighbor_id, weight, n_common FROM (
 WHERE rank <= 10
 """
 
+#: The older snapshot hides the table behind a part of it of the same name.
+SIMILARITY_DRIFT_SQL = f"""
+WITH old AS (WITH ratings AS (SELECT * FROM ratings WHERE rated_at < TIMESTAMP '2024-01-01 00:00:00'), {_ALL_PAIRS.strip()} SELECT * FROM sim),
+new AS (WITH {_ALL_PAIRS.strip()} SELECT * FROM sim)
+SELECT item_a, item_b, coalesce(old.n_common, 0) AS n_common_old, new.n_common AS n_common_new,
+       round(old.weight, 9) AS weight_old, round(new.weight, 9) AS weight_new, round(new.weight - old.weight, 9) AS drift
+FROM new LEFT JOIN old USING (item_a, item_b)"""
+
 ITEM_MEANS_SQL = "SELECT business_id, avg(stars) AS mean_stars, count(*) AS n_ratings FROM ratings GROUP BY business_id"
 USER_MEANS_SQL = "SELECT user_id, avg(stars) AS mean_stars, count(*) AS n_ratings FROM ratings GROUP BY user_id"
 RATING_MATRIX_SQL = "SELECT business_id, user_id, max(stars) AS stars FROM ratings GROUP BY business_id, user_id"
