@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.llm.bit_filter import bit_filter, passes
-from tastegraph.llm.frames import saved
+from tastegraph.llm.frames import saved, without
 from tastegraph.llm.words import ALPHANUMERIC, slices, split_words
 
 WINDOW = 13
@@ -183,5 +183,5 @@ def is_contaminated(min_share: float = 0.05):
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The documents without those that hold benchmark passages; all columns stay."""
-    bad = find_contamination(docs, items, id_column, **options).filter(is_contaminated()).select(F.col("id").alias("bad_id"))
-    return docs.join(bad, docs[id_column].eqNullSafe(F.col("bad_id")), "left_anti")
+    bad = find_contamination(docs, items, id_column, **options).filter(is_contaminated())
+    return without(docs, id_column, bad.select("id"))

@@ -33,5 +33,20 @@ def unpacked(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*[F.col("row").getField(f).alias(f) for f in kept], *[c.alias(n) for n, c in columns.items()])
 
 
+def without(df: DataFrame, column: str, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose value in ``column`` is not in the one column of ``unwanted``; columns can have any name."""
+    work = packed(df, key=df[column])
+    values = unwanted.toDF("unwanted")
+    return unpacked(work.join(values, work["key"].eqNullSafe(values["unwanted"]), "left_anti"))
+
+
+def free_shuffles(df: DataFrame) -> None:
+    """Let Spark delete the files of finished shuffles now.
+
+    It does so when the driver's memory is searched for unused objects, which may not happen for the rest of a job.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

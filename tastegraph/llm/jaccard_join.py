@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.bit_filter import bit_filter, passes
-from tastegraph.llm.frames import saved
+from tastegraph.llm.frames import free_shuffles, saved, without
 from tastegraph.llm.graph import components
 from tastegraph.llm.words import SPACED, mixed, slices, split_words
 
@@ -69,39 +69,39 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _describe(words: int, percent: int):
+def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch, 1):
-                split, sizes, nodes, keys = split_words(texts, SPACED), [], [], []
-                for i in range(len(texts)):
-                    shingles = split.shingles(i, words)
-                    sizes.append(len(shingles))
-                    nodes.append(set_hash(shingles) if len(shingles) else None)
-                    keys.append(group_keys(shingles, percent).view(np.int64) if len(shingles) else np.empty(0, np.int64))
-                offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(texts)),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(nodes, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(keys))),
-                    ],
-                    ["id", "n_shingles", "node", "keys"],
-                )
+                split = split_words(texts, SPACED)
+                sets = [split.shingles(i, words) for i in range(len(texts))]
+                columns = [
+                    batch.column(0).slice(first, len(texts)),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node"])
 
     return describe
 
 
-def _members(bitmap):
-    """``key, node`` of the keys that pass the filter."""
+def _keys(words: int, percent: int, bitmap=None):
+    """``key, node`` of all groups of the texts' sets, or of those that pass the filter; copies within a task are given once."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in batches:
-            keys, counts = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
-            nodes = np.repeat(batch.column(0).to_numpy(), counts)
-            kept = passes(bitmap.value, keys)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(nodes[kept])], ["key", "node"])
+            for _, texts in slices(batch, 0):
+                split, nodes, keys = split_words(texts, SPACED), [], [np.empty(0, np.int64)]
+                for i in range(len(texts)):
+                    shingles = split.shingles(i, words)
+                    if len(shingles) and (node := set_hash(shingles)) not in given:
+                        given.add(node)
+                        own = group_keys(shingles, percent).view(np.int64)
+                        keys.append(own if bitmap is None else own[passes(bitmap.value, own)])
+                        nodes.append(np.full(len(keys[-1]), node))
+                found = [pa.array(np.concatenate(keys)), pa.array(np.concatenate([*nodes, np.empty(0, np.int64)]), pa.int64())]
+                yield pa.RecordBatch.from_arrays(found, ["key", "node"])
 
     return select
 
@@ -221,17 +221,17 @@ def similar_groups(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    described = saved(
-        texts.mapInArrow(_describe(words, percent), f"id {kind}, n_shingles bigint, node bigint, keys array<bigint>"),
-        "jaccard-sets",
-    )
-    shared = described.select(F.explode("keys").alias("key"), "node").groupBy("key")
+    described = saved(texts.mapInArrow(_describe(words), f"id {kind}, n_shingles bigint, node bigint"), "jaccard-sets")
+    # The keys are many times the result, so they are made again from the texts for their second use instead of being kept.
+    shared = texts.select("text").mapInArrow(_keys(words, percent), "key bigint, node bigint").groupBy("key")
     shared = shared.agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot != last").drop("last")
     shared = saved(shared, "jaccard-keys")
+    free_shuffles(docs)
     key_filter = spark.sparkContext.broadcast(bit_filter(shared, "key"))
-    members = described.filter("node is not null").select("node", "keys").mapInArrow(_members(key_filter), "key bigint, node bigint")
+    members = texts.select("text").mapInArrow(_keys(words, percent, key_filter), "key bigint, node bigint")
     meetings = members.join(shared, "key").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     clusters = saved(components(meetings), "jaccard-clusters")
+    free_shuffles(docs)
 
     node_filter = spark.sparkContext.broadcast(bit_filter(clusters, "node"))
     sets = texts.select("text").mapInArrow(_sets(node_filter, words), "node bigint, shingles binary")
@@ -249,5 +249,4 @@ def similar_groups(
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The documents without near copies: of every group the one with the smallest id stays, with all its columns."""
     grouped = similar_groups(docs, id_column, **options)
-    extra = grouped.filter(F.col("id") != F.col("group_id")).select(F.col("id").alias("extra_id"))
-    return docs.join(extra, docs[id_column] == F.col("extra_id"), "left_anti")
+    return without(docs, id_column, grouped.filter(F.col("id") != F.col("group_id")).select("id"))

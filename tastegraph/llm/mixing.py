@@ -123,10 +123,16 @@ def mix_sources(
     max_repeats: float = 3.0,
     seed: int = 17,
 ) -> DataFrame:
-    """The mixed corpus: every document as often as its source's rate and its draw say, with its ``copy`` number from 1."""
+    """The mixed corpus: every document as often as its source's rate and its draw say, with its ``copy`` number from 1.
+
+    Where the documents have a column ``copy``, the number's name gets an underscore more.
+    """
     sized = docs.select(F.col(source_column).alias("source"), word_count(text_or_empty(text_column)).alias("size"))
     plan = mixing_plan(sized, weights, max_repeats).select(F.col("source").alias("planned_source"), "rate")
     work = packed(docs, source=F.col(source_column), draw=draw(F.col(id_column), seed))
     joined = work.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
     taken = joined.withColumn("copies", copies(F.col("rate"), F.col("draw"))).filter("copies > 0")
-    return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), copy=F.col("copy"))
+    number = "copy"
+    while number in docs.columns:
+        number += "_"
+    return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), **{number: F.col("copy")})

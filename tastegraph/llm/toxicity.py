@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tastegraph.llm.frames import without
 from tastegraph.llm.words import ALPHANUMERIC, slices, split_words
 
 MAX_EXAMPLES = 6000
@@ -205,7 +206,8 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id"
     labels = labelled.select(F.col("id").alias("labelled_id"), F.col("label").cast("int").alias("label")).filter("label is not null")
     order = F.xxhash64("labelled_id")
     labels = labels.orderBy(order, "labelled_id").limit(MAX_EXAMPLES)
-    rows = docs.join(F.broadcast(labels), docs[id_column] == F.col("labelled_id"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = texts.join(F.broadcast(labels), F.col("id") == F.col("labelled_id"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,11 +219,10 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id"
                 yield pa.RecordBatch.from_arrays([*columns, *[pa.array(x, pa.binary()) for x in lists]], ["id", "label", "words", "counts"])
 
     kind = labels.schema["labelled_id"].dataType.simpleString()
-    texts = rows.select("labelled_id", "label", F.col(text_column).cast("string").alias("text"))
-    examples = texts.mapInArrow(words, f"id {kind}, label int, words binary, counts binary").toPandas().sort_values("id")
+    examples = rows.select("labelled_id", "label", "text").mapInArrow(words, f"id {kind}, label int, words binary, counts binary").toPandas().sort_values("id")
     sets = [np.frombuffer(w, np.uint64) for w in examples["words"]]
     vocabulary, information = _label_information(sets, examples["label"].to_numpy() == 1)
-    n_docs, frequency = _document_frequencies(docs.select(F.col(text_column).cast("string").alias("text")), vocabulary)
+    n_docs, frequency = _document_frequencies(texts.select("text"), vocabulary)
     idf = np.log((1 + n_docs) / (1 + frequency)) + 1
     uses = [(np.searchsorted(vocabulary, own), np.frombuffer(n, np.int32)) for own, n in zip(sets, examples["counts"], strict=True)]
     return ExampleIndex.build(vocabulary, idf * information, examples["id"].to_numpy(), examples["label"] == 1, uses)
@@ -253,5 +254,4 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
 def drop_toxic(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", limit: float = 0.5) -> DataFrame:
     """The documents that score below ``limit``, with all their columns."""
     scored = score_toxicity(docs, labelled, id_column, text_column)
-    toxic = scored.filter(F.col("score") >= limit).select(F.col("id").alias("toxic_id"))
-    return docs.join(toxic, docs[id_column].eqNullSafe(F.col("toxic_id")), "left_anti")
+    return without(docs, id_column, scored.filter(F.col("score") >= limit).select("id"))
