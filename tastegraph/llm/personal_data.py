@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.frames import packed, text_or_empty, unpacked
-from tastegraph.llm.spans import located, matches, replaced
+from tastegraph.llm.spans import NEAR, located, matches, replaced
 
 # Possessive quantifiers and start conditions keep the search linear in very long runs of one class;
 # they find the same matches as the plain patterns, because a run that fails at its start fails at
@@ -47,7 +47,7 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 ALWAYS = ("email", "ip", "card", "phone")
-#: Score without context; a context word within ``CONTEXT_CHARS`` before or after adds ``CONTEXT_GAIN``.
+#: Score without context; a context word near the match adds ``CONTEXT_GAIN``.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8, "ssn": 0.3}
 CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|contact|write to)\b",
@@ -57,7 +57,6 @@ CONTEXT = {
     "iban": r"(?i)\b(?:iban|bank|account|konto)\b",
     "ssn": r"(?i)\b(?:ssn|social security)\b",
 }
-CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 
 
@@ -81,7 +80,14 @@ def _whole_accounts(text: Column, starts: Column) -> Column:
 
     def extend(s: Column) -> Column:
         value = F.regexp_extract(F.substring(text, s["start"] + 1, F.lit(72)), f"^{BANK_ACCOUNT}", 0)
-        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
+        after = F.substring(s["after"], F.length(value) - F.length(s["value"]) + 1, F.lit(NEAR))
+        return F.struct(
+            s["start"].alias("start"),
+            (s["start"] + F.length(value)).alias("end"),
+            value.alias("value"),
+            s["before"].alias("before"),
+            after.alias("after"),
+        )
 
     return F.transform(starts, extend)
 
@@ -99,12 +105,9 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def _scored(text: Column, spans: Column, kind: str) -> Column:
+def _scored(spans: Column, kind: str) -> Column:
     def score(s: Column) -> Column:
-        left = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, left + 1, s["start"] - left)
-        after = F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS))
-        near = F.concat_ws(" | ", before, after).rlike(CONTEXT[kind])
+        near = F.concat_ws(" | ", s["before"], s["after"]).rlike(CONTEXT[kind])
         return F.lit(SCORES[kind]) + F.when(near, CONTEXT_GAIN).otherwise(0.0)
 
     return F.transform(
@@ -130,7 +133,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", min_score: fl
     work = work.select("row", "text", *[matches(text, p).alias(k) for k, p in PATTERNS.items()])
     work = work.select("row", "text", *[located(text, p, F.col(k)).alias(k) for k, p in PATTERNS.items()])
     work = work.withColumn("iban", _whole_accounts(text, F.col("iban")))
-    found = [_scored(text, F.col(k), k) for k in KINDS]
+    found = [_scored(F.col(k), k) for k in KINDS]
     kept = F.filter(F.concat(*found), lambda s: s["kind"].isin(*ALWAYS) | (s["score"] >= min_score))
     return unpacked(work, personal_data=F.array_sort(kept))
 

@@ -6,7 +6,7 @@ Two detectors run over every whole text:
 * sliding-window Shannon entropy over candidate strings, one detector per character class. A
   window of fixed width moves along the candidate; the count of the character that enters goes up
   and the count of the one that leaves goes down, so each step updates the entropy instead of
-  recounting the window. Candidates that an allow-list pattern matches whole are not reported.
+  recounting the window. Candidates that an allow-list pattern matches whole are not reported, nor are made-up keys.
 
 Null and empty texts have no spans; repeated rows get equal results.
 """
@@ -50,15 +50,15 @@ CLASSES = (
     CharacterClass("entropy_hex", DIGITS + "abcdefABCDEF", 20, 3.0),
     CharacterClass("entropy_base64", UPPER + LOWER + DIGITS + "+/_=-", 20, 3.8),
 )
-#: Whole candidates that are no secrets: numbers, words and joined words, UUIDs, paths of words, counting strings.
+#: Whole candidates that are no secrets: numbers, words joined by signs or capitals, UUIDs. A word has two letters or stands
+#: alone, so letters in mixed case remain. The possessive quantifiers keep very long candidates off the stack.
 ALLOWED = (
-    r"[0-9_=+/-]+",
-    r"[A-Za-z]?[a-z]+",
-    r"[A-Z]+",
-    r"[A-Za-z]+(?:[-_/=+]+[A-Za-z]+)*[-_/=+]*",
+    r"[0-9_=+/-]++",
+    r"(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}+|(?<![A-Za-z])[A-Za-z](?![A-Za-z])|[-_/=+])++",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i).*(?:0123456789|abcdefghij|example).*",
 )
+#: What shows in the suspicious part that it was made up: characters in order, or "example" within a key.
+MADE_UP = r"0123456789|(?i:abcdefghij)|[A-Za-z0-9](?i:example)|(?i:example)[A-Za-z0-9]"
 KINDS = ("assign", "access", "hex", *(c.kind for c in CLASSES))
 
 
@@ -119,7 +119,7 @@ def _entropy_spans(candidates: Column, cls: CharacterClass, allowed: tuple[str,
     suspicious = F.filter(candidates, lambda s: ~s["value"].rlike(f"^(?:{'|'.join(allowed)})$"))
     ranged = F.transform(suspicious, lambda s: F.struct(s.alias("span"), hot_range(s["value"], cls).alias("hot")))
     hot = F.filter(ranged, lambda r: r["hot"].isNotNull())
-    return F.transform(
+    parts = F.transform(
         hot,
         lambda r: F.struct(
             (r["span"]["start"] + r["hot"]["first"]).alias("start"),
@@ -127,6 +127,7 @@ def _entropy_spans(candidates: Column, cls: CharacterClass, allowed: tuple[str,
             r["span"]["value"].substr(r["hot"]["first"] + 1, r["hot"]["last"] - r["hot"]["first"] + 1).alias("value"),
         ),
     )
+    return F.filter(parts, lambda s: ~s["value"].rlike(MADE_UP))
 
 
 def scan_secrets(
