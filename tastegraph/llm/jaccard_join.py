@@ -12,8 +12,8 @@ The shingles of every document are hashed into groups, and the join works on the
 3. The pairs that are left are verified on the shingles themselves.
 
 Only connected documents are looked for, so documents already connected are not compared again and a group
-of copies costs about one comparison per member. Clusters above ``BLOCK`` sets are split; every two blocks
-are compared by a task of their own.
+of copies costs about one comparison per member. Clusters above ``BLOCK`` sets are split by size; every two blocks that can
+hold similar sets are compared by a task of their own.
 
 Documents without words (null or empty texts) are similar to nothing. Equal sets are one node, by a 64-bit hash. Small
 sets, where all equal groups could be empty, are hashed several times; the chance of missing a
@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tastegraph.llm.bit_filter import bit_filter, passes
 from tastegraph.llm.frames import free_shuffles, saved, without
@@ -197,17 +198,31 @@ def _compare(percent: int):
     return compare
 
 
-def _blocks(clusters: DataFrame) -> DataFrame:
-    """``task, node``: small clusters are one task; of large ones every pair of blocks is a task.
+def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
+    """``task, node`` from ``root, node, n_shingles``: a small cluster is one task.
 
-    The large clusters are written first: Spark then broadcasts the few rows or splits a cluster that fills a partition.
+    A large one is dealt to blocks of sets of about the same size. Similar sets have similar sizes, so only blocks whose sizes are near enough
+    meet in a task. Places in the order of sizes come from counts per size level, not from sorting a cluster.
     """
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    large = saved(sizes.filter("blocks > 1"), "jaccard-large")
-    placed = clusters.join(large, "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return other.select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "node")
+    level = F.floor(F.log("n_shingles") * 20).alias("level")
+    clusters = clusters.select("root", "node", "n_shingles", level)
+    smaller = Window.partitionBy("root").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    levels = clusters.groupBy("root", "level").agg(F.count(F.lit(1)).alias("n"))
+    levels = levels.withColumn("smaller", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
+    place = F.col("smaller") + F.pmod(F.xxhash64("node"), F.col("n"))
+    placed = clusters.join(levels, ["root", "level"]).withColumn("block", F.floor(place / BLOCK))
+    placed = saved(placed.select("root", "block", "node", "n_shingles"), "jaccard-placed")
+
+    blocks = placed.groupBy("root", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    blocks = saved(blocks, "jaccard-blocks")
+    larger = blocks.select("root", F.col("block").alias("other"), F.col("least").alias("other_least"))
+    near = (F.col("block") < F.col("other")) & (100 * F.col("most") >= percent * F.col("other_least"))
+    pairs = saved(blocks.join(larger, "root").filter(near).select("root", "block", "other"), "jaccard-block-pairs")
+    turned = pairs.select("root", F.col("other").alias("block"), F.col("block").alias("other"))
+    met = pairs.unionByName(turned)
+    alone = blocks.join(met, ["root", "block"], "left_anti").select("root", "block", F.col("block").alias("other"))
+    tasks = placed.join(met.unionByName(alone), ["root", "block"])
+    return tasks.select(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "node")
 
 
 def similar_groups(
@@ -235,7 +250,8 @@ def similar_groups(
 
     node_filter = spark.sparkContext.broadcast(bit_filter(clusters, "node"))
     sets = texts.select("text").mapInArrow(_sets(node_filter, words), "node bigint, shingles binary")
-    tasks = _blocks(clusters).join(sets, "node").select("task", "node", "shingles")
+    sized = clusters.join(described.select("node", "n_shingles").distinct(), "node")
+    tasks = _blocks(sized, percent).join(sets, "node").select("task", "node", "shingles")
     edges = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(percent), "a bigint, b bigint")
     found = saved(components(edges), "jaccard-links")
 
