@@ -12,7 +12,7 @@ The shingles of every document are hashed into groups, and the join works on the
 3. The pairs that are left are verified on the shingles themselves.
 
 Only connected documents are looked for, so documents already connected are not compared again and a group
-of copies costs about one comparison per member. Clusters above ``BLOCK`` sets are split by size; every two blocks that can
+of copies costs about one comparison per member. Clusters above ``BLOCK`` shingles are split by size; every two blocks that can
 hold similar sets are compared by a task of their own.
 
 Documents without words (null or empty texts) are similar to nothing. Equal sets are one node, by a 64-bit hash. Small
@@ -37,7 +37,9 @@ from tastegraph.llm.words import SPACED, mixed, slices, split_words
 
 COORDINATES = 64
 LEAF = 32
-BLOCK = 4096
+#: Shingles of a block; every set counts as some more, so that blocks of short sets stay small too.
+BLOCK = 2_500_000
+SET_COST = 300
 
 
 def size_classes(largest: int) -> np.ndarray:
@@ -202,12 +204,12 @@ def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
     """``task, node`` from ``root, node, n_shingles``: a small cluster is one task.
 
     A large one is dealt to blocks of sets of about the same size. Similar sets have similar sizes, so only blocks whose sizes are near enough
-    meet in a task. Places in the order of sizes come from counts per size level, not from sorting a cluster.
+    meet in a task. Places in the order of sizes come from the sums per size level, not from sorting a cluster.
     """
     level = F.floor(F.log("n_shingles") * 20).alias("level")
     clusters = clusters.select("root", "node", "n_shingles", level)
     smaller = Window.partitionBy("root").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
-    levels = clusters.groupBy("root", "level").agg(F.count(F.lit(1)).alias("n"))
+    levels = clusters.groupBy("root", "level").agg(F.sum(F.col("n_shingles") + SET_COST).alias("n"))
     levels = levels.withColumn("smaller", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
     place = F.col("smaller") + F.pmod(F.xxhash64("node"), F.col("n"))
     placed = clusters.join(levels, ["root", "level"]).withColumn("block", F.floor(place / BLOCK))
