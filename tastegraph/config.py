@@ -24,3 +24,5 @@ MAX_BINS = 32
 # Users with more matrix rows than this have their co-rating pairs generated by several
 # tasks (salted self-join) instead of one.
 HOT_USER_ROWS = 2000
+# Venues with more raters than this have them looked up by several tasks when single pairs are asked for.
+HOT_ITEM_ROWS = 20_000

@@ -75,9 +75,10 @@ def weighted_candidates(
     means: DataFrame,
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
+    few_pairs: bool = False,
 ) -> DataFrame:
     """Candidates with the similarity of (target, candidate) and the statistics behind it."""
-    sims = pair_similarity(pair_keys_of(candidates), matrix, means, hot_user_rows, scale)
+    sims = pair_similarity(pair_keys_of(candidates), matrix, means, hot_user_rows, scale, few_pairs)
     a, b = pair_key(F.col("business_id"), F.col("neighbor_id"))
     keyed = candidates.withColumn("item_a", a).withColumn("item_b", b)
     return keyed.join(sims, ["item_a", "item_b"], "left").drop("item_a", "item_b")
@@ -163,19 +164,20 @@ def score_pairs(
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
     materialize: bool = False,
+    few_pairs: bool = False,
 ) -> DataFrame:
     """CF scores from prepared training aggregates (rating matrix, venue means, user means).
 
     Lets a caller that scores many request batches against fixed ratings build the aggregates
     once. With ``materialize`` the neighbour candidates, which feed both the needed pair keys and
-    the ranking, are checkpointed once.
+    the ranking, are checkpointed once. ``few_pairs`` suits few requests on many ratings, see ``pair_similarity``.
     """
     classified = classify_pairs(requests, users, means)
     warm = classified.filter(F.col("segment") == "warm")
     candidates = neighbor_candidates(warm, matrix)
     if materialize:
         candidates = candidates.checkpoint(eager=True)
-    weighted = weighted_candidates(candidates, matrix, means, hot_user_rows, scale)
+    weighted = weighted_candidates(candidates, matrix, means, hot_user_rows, scale, few_pairs)
     warm_scores = neighborhood_score(top_k_neighbors(weighted, k), default).select(
         "user_id", "business_id", F.lit("warm").alias("segment"), "score"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tastegraph.config import HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
+from tastegraph.config import HOT_ITEM_ROWS, HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
 
 
@@ -96,40 +96,90 @@ def co_rating_stats(
     return stats
 
 
-def co_rating_stats_touching(
+def requested_co_rating_stats(
     matrix: DataFrame,
-    touched: DataFrame,
-    hot_user_rows: int = HOT_USER_ROWS,
+    pairs: DataFrame,
+    hot_item_rows: int = HOT_ITEM_ROWS,
     scale: float = RATING_SCALE,
 ) -> DataFrame:
-    """Co-rating statistics of every pair of distinct venues of which at least one is in ``touched``.
+    """Co-rating statistics of the given pairs ``item_a <= item_b`` only, from the raters of their less-rated venue.
+
+    Each pair's less-rated venue lists its raters, and the other venue's ratings by the same users are looked up by key. The
+    cost is the number of these raters over all pairs, whatever else their users rated, so this suits few pairs on many
+    ratings; ``co_rating_stats`` makes all pairs of every user and suits pairs that cover most of them. Results are the same.
 
-    ``touched`` holds ``business_id`` values. Each unordered pair is generated once: from its
-    touched venue when only one is touched, from the smaller id when both are. Used to refresh a
-    similarity table after new ratings of those venues.
+    A venue above ``hot_item_rows`` raters is looked up in several parts by user, each in its own task. Repeated pairs
+    count once; pairs without a common rater, also those of unknown venues, are absent.
     """
-    left, right = _salted_sides(matrix, hot_user_rows)
-    left = left.join(touched.select(F.col("business_id").alias("item_a")).distinct(), "item_a", "left_semi")
-    right = right.join(
-        touched.select(F.col("business_id").alias("item_b")).distinct().withColumn("b_touched", F.lit(True)),
-        "item_b",
-        "left",
+    raters = matrix.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    side = {s: raters.select(F.col("business_id").alias(f"item_{s}"), F.col("n").alias(f"n_{s}")) for s in ("a", "b")}
+    sized = pairs.select("item_a", "item_b").distinct().join(side["a"], "item_a").join(side["b"], "item_b")
+    from_a = F.col("n_a") <= F.col("n_b")
+    parts = F.ceil(F.least("n_a", "n_b") / F.lit(hot_item_rows)).cast("int")
+    asked = sized.select(
+        from_a.alias("from_a"),
+        F.when(from_a, F.col("item_a")).otherwise(F.col("item_b")).alias("business_id"),
+        F.when(from_a, F.col("item_b")).otherwise(F.col("item_a")).alias("other_id"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+    )
+    hot = raters.filter(F.col("n") > hot_item_rows).select(
+        "business_id", F.ceil(F.col("n") / F.lit(hot_item_rows)).cast("int").alias("n_parts")
     )
-    cond = (
+    part = F.pmod(F.xxhash64("user_id"), F.coalesce(F.col("n_parts"), F.lit(1))).cast("int")
+    listed = matrix.join(hot, "business_id", "left").select("business_id", "user_id", F.col("stars").alias("own"), part.alias("part"))
+    others = matrix.select(F.col("business_id").alias("other_id"), "user_id", F.col("stars").alias("other"))
+    found = asked.join(listed, ["business_id", "part"]).join(others, ["other_id", "user_id"])
+
+    def ordered(a: str, b: str, name: str) -> Column:
+        return F.when(F.col("from_a"), F.col(a)).otherwise(F.col(b)).alias(name)
+
+    common = found.select(
+        ordered("business_id", "other_id", "item_a"),
+        ordered("other_id", "business_id", "item_b"),
+        ordered("own", "other", "x"),
+        ordered("other", "own", "y"),
+    )
+    return common.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
+
+
+def co_rating_changes(
+    matrix: DataFrame,
+    hot_user_rows: int = HOT_USER_ROWS,
+    scale: float = RATING_SCALE,
+) -> DataFrame:
+    """What new ratings add to the co-rating statistics of pairs of distinct venues, ``item_a < item_b``.
+
+    ``matrix`` has all ratings of the users who gave new ones: ``business_id, user_id, old, new``, where ``old`` is null for
+    a venue the user had not rated. Only pairs with a changed rating are made, each from the changed side (from the smaller id
+    if both changed). Adding the result to the former statistics gives those of the new ratings.
+    """
+    left, right = _salted_sides(matrix.select("business_id", "user_id", F.struct("old", "new").alias("stars")), hot_user_rows)
+
+    def changed(stars: str) -> Column:
+        return F.col(f"{stars}.old").isNull() | (F.col(f"{stars}.old") != F.col(f"{stars}.new"))
+
+    left, right = left.filter(changed("x")), right.withColumn("changed", changed("y"))
+    joined = left.join(
+        right,
         (left["user_id"] == right["user_id"])
         & (left["salt"] == right["salt"])
         & (left["item_a"] != right["item_b"])
-        & (right["b_touched"].isNull() | (left["item_a"] < right["item_b"]))
+        & (~right["changed"] | (left["item_a"] < right["item_b"])),
     )
-    joined = left.join(right, cond, "inner")
-    first = joined["item_a"] < joined["item_b"]
+    first = F.col("item_a") < F.col("item_b")
     pairs = joined.select(
-        F.least(joined["item_a"], joined["item_b"]).alias("item_a"),
-        F.greatest(joined["item_a"], joined["item_b"]).alias("item_b"),
-        F.when(first, joined["x"]).otherwise(joined["y"]).alias("x"),
-        F.when(first, joined["y"]).otherwise(joined["x"]).alias("y"),
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        F.when(first, F.col("x")).otherwise(F.col("y")).alias("x"),
+        F.when(first, F.col("y")).otherwise(F.col("x")).alias("y"),
     )
-    return pairs.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
+    had_both = F.col("x.old").isNotNull() & F.col("y.old").isNotNull()
+    old_x, old_y = F.when(had_both, F.col("x.old")), F.when(had_both, F.col("y.old"))
+    sums = pairs.groupBy("item_a", "item_b").agg(
+        *_co_rating_sums(F.col("x.new"), F.col("y.new"), scale), *_co_rating_sums(old_x, old_y, scale, "old_")
+    )
+    names = [c for c in sums.columns[2:] if not c.startswith("old_")]
+    return sums.select("item_a", "item_b", *[(F.col(c) - F.coalesce(F.col(f"old_{c}"), F.lit(0))).alias(c) for c in names])
 
 
 def weigh_stats(stats: DataFrame, means: DataFrame, scale: float = RATING_SCALE) -> DataFrame:
@@ -204,14 +254,20 @@ def pair_similarity(
     means: DataFrame,
     hot_user_rows: int = HOT_USER_ROWS,
     scale: float = RATING_SCALE,
+    few_pairs: bool = False,
 ) -> DataFrame:
     """Similarity of every given pair, including pairs without a common rater.
 
+    ``few_pairs`` looks up the raters of the given pairs only, instead of joining all ratings of every user.
+
     Returns ``item_a, item_b, n_common, weight`` plus the statistics behind the weight
     (``sum_a, sum_b, sum_aa, sum_bb, sum_ab, sum_agreement, mean_a, mean_b``).
     """
     keys = pairs.select("item_a", "item_b")
-    stats = co_rating_stats(matrix, keys, same_item=True, hot_user_rows=hot_user_rows, scale=scale)
+    if few_pairs:
+        stats = requested_co_rating_stats(matrix, keys, scale=scale)
+    else:
+        stats = co_rating_stats(matrix, keys, same_item=True, hot_user_rows=hot_user_rows, scale=scale)
     full = _with_means(keys.join(stats, ["item_a", "item_b"], "left"), means).withColumn(
         "n_common", F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint")
     )

@@ -34,7 +34,7 @@ from tastegraph.operators.features import (
 from tastegraph.operators.graph import rating_graph_components as graph_components
 from tastegraph.plans.hybrid import align_scores as align, blend_scores as blend, predict_hybrid, venue_mean_scores
 from tastegraph.plans.request_files import score_request_files as score_files
-from tastegraph.session import new_scratch_dir
+from tastegraph.session import new_scratch_dir, scratch_root
 from tastegraph.sources import csv_lines, json_records
 from tastegraph.sources.files import read_predictions_csv, write_predictions_csv
 from tastegraph.sources.tables import append_new, read_table
@@ -485,17 +485,22 @@ def _training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _rating_model(spark: SparkSession, tables_dir: str, refit: bool = False):
+def _rating_model(spark: SparkSession, tables_dir: str):
     return model.load_or_fit_rating_model(
-        spark, _model_sources(spark, tables_dir), lambda: _training_features(spark, tables_dir), refit=refit
+        spark, _model_sources(spark, tables_dir), lambda: _training_features(spark, tables_dir)
     )
 
 
 def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the model, also where a saved one exists, and report its settings and its fit."""
-    fitted, _, _ = _rating_model(spark, tables_dir, refit=True)
+    """Fit and save the model, also where a saved one exists, and report its settings and its fit.
+
+    The feature joins run once: the trees are fitted to the written rows and scored on them.
+    """
+    scratch_root(spark)
+    features = _training_features(spark, tables_dir).checkpoint(eager=True)
+    fitted, _, _ = model.load_or_fit_rating_model(spark, _model_sources(spark, tables_dir), lambda: features, refit=True)
     trees = fitted.stages[-1]
-    return metrics.rmse(fitted.transform(_training_features(spark, tables_dir))).select(
+    return metrics.rmse(fitted.transform(features)).select(
         F.col("n_scored").alias("n_train"),
         F.lit(trees.getNumTrees).cast("int").alias("n_trees"),
         F.lit(trees.getMaxDepth()).cast("int").alias("max_depth"),

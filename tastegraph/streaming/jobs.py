@@ -14,16 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tastegraph.functions.scalars import checkin_size
 from tastegraph.operators.neighborhood import score_pairs
 from tastegraph.operators.ratings import item_means, rating_matrix, user_means
-from tastegraph.operators.similarity import co_rating_stats_touching, weigh_stats
+from tastegraph.operators.similarity import co_rating_changes, weigh_stats
 from tastegraph.session import scratch_root
 from tastegraph.sources.csv_lines import classify_headed_rating_lines
 from tastegraph.sources.tables import RATING_LINES, RATINGS
-from tastegraph.streaming.keyed_table import read_appended, read_current, write_batch
+from tastegraph.streaming.keyed_table import merge_finished, read_appended, read_current, read_summed, write_batch
 
 
 def _start(frame: DataFrame, checkpoint_path: str, handler, available_now: bool, mode: str = "update") -> StreamingQuery:
@@ -32,8 +31,9 @@ def _start(frame: DataFrame, checkpoint_path: str, handler, available_now: bool,
     return writer.start()
 
 
-def _upsert_into(table_path: str):
+def _upsert_into(table_path: str, keys: list[str]):
     def handler(batch: DataFrame, batch_id: int) -> None:
+        merge_finished(batch.sparkSession, table_path, keys, batch_id)
         write_batch(batch, table_path, batch_id)
 
     return handler
@@ -49,7 +49,7 @@ def item_means_stream(
     agg = ratings.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("stars").alias("sum_stars")
     )
-    return _start(agg, checkpoint_path, _upsert_into(table_path), available_now)
+    return _start(agg, checkpoint_path, _upsert_into(table_path, ["business_id"]), available_now)
 
 
 def current_item_means(spark: SparkSession, table_path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def rating_matrix_stream(
 ) -> StreamingQuery:
     """Keyed rating matrix: an arriving (venue, user) rating keeps the larger of old and new stars."""
     agg = ratings.groupBy("business_id", "user_id").agg(F.max("stars").alias("stars"))
-    return _start(agg, checkpoint_path, _upsert_into(table_path), available_now)
+    return _start(agg, checkpoint_path, _upsert_into(table_path, ["business_id", "user_id"]), available_now)
 
 
 def current_rating_matrix(spark: SparkSession, table_path: str) -> DataFrame:
@@ -73,7 +73,7 @@ def current_rating_matrix(spark: SparkSession, table_path: str) -> DataFrame:
 def tip_likes_stream(tips: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Running likes per (venue, user); null while every like seen is null."""
     agg = tips.groupBy("business_id", "user_id").agg(F.sum("likes").cast("bigint").alias("tip_likes"))
-    return _start(agg, checkpoint_path, _upsert_into(table_path), available_now)
+    return _start(agg, checkpoint_path, _upsert_into(table_path, ["business_id", "user_id"]), available_now)
 
 
 def current_tip_likes(spark: SparkSession, table_path: str) -> DataFrame:
@@ -85,7 +85,7 @@ def checkin_slots_stream(
 ) -> StreamingQuery:
     """Running summed check-in sizes per venue; null while every time value seen is null."""
     agg = checkins.groupBy("business_id").agg(F.sum(checkin_size(F.col("time"))).cast("bigint").alias("checkin_slots"))
-    return _start(agg, checkpoint_path, _upsert_into(table_path), available_now)
+    return _start(agg, checkpoint_path, _upsert_into(table_path, ["business_id"]), available_now)
 
 
 def current_checkin_slots(spark: SparkSession, table_path: str) -> DataFrame:
@@ -100,35 +100,45 @@ def item_similarity_stream(
 ) -> StreamingQuery:
     """Keep the co-rated venue similarity table current.
 
-    Each batch appends its ratings to ``<table_path>/ratings``; every pair involving a venue
-    rated in the batch is recomputed from all ratings seen so far and upserted into
-    ``<table_path>/similarity``. A pair's weight only depends on ratings of its two venues, so
-    pairs without a new rating keep their stored value.
+    Three tables below ``table_path`` are kept: the rating matrix (``ratings``), sums per venue (``venues``) and co-rating sums
+    per pair of venues (``pairs``). A batch only adds what its ratings change: it reads the other ratings of its own users and
+    pairs them with the new ones. Weights are worked out from the sums when the table is read. A replayed batch sees the
+    batches before it only and replaces its own rows, so no rating counts twice.
     """
-    ratings_log = f"{table_path}/ratings"
-    sim_log = f"{table_path}/similarity"
+    matrix_path, venues_path, pairs_path = (f"{table_path}/{name}" for name in ("ratings", "venues", "pairs"))
+    cell, pair = ["business_id", "user_id"], ["item_a", "item_b"]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*RATINGS.fieldNames()).persist()
+        merge_finished(spark, matrix_path, cell, batch_id)
+        merge_finished(spark, venues_path, ["business_id"], batch_id, read_summed)
+        merge_finished(spark, pairs_path, pair, batch_id, read_summed)
+        batch = batch.select(*cell, "stars").persist()
+        rated = rating_matrix(batch).select(*cell, F.col("stars").alias("new"))
+        if batch_id > 0:
+            own = read_current(spark, matrix_path, cell, before=batch_id).join(rated.select("user_id").distinct(), "user_id", "left_semi")
+            rated = rated.join(own.withColumnRenamed("stars", "old"), cell, "full")
+        else:
+            rated = rated.withColumn("old", F.lit(None).cast("double"))
+        rated = rated.select(*cell, "old", F.greatest("old", "new").alias("new")).persist()
         try:
-            write_batch(batch, ratings_log, batch_id)
-            seen = spark.read.schema(StructType(RATINGS.fields + [StructField("batch_id", LongType())])).parquet(
-                ratings_log
-            )
-            seen = seen.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-            touched = batch.select("business_id").distinct()
-            stats = co_rating_stats_touching(rating_matrix(seen), touched)
-            write_batch(weigh_stats(stats, item_means(seen)), sim_log, batch_id)
+            changed = rated.filter(F.col("old").isNull() | (F.col("old") != F.col("new")))
+            write_batch(changed.select(*cell, F.col("new").alias("stars")), matrix_path, batch_id)
+            totals = batch.groupBy("business_id").agg(F.count("stars").alias("n_ratings"), F.sum("stars").alias("sum_stars"))
+            write_batch(totals, venues_path, batch_id)
+            write_batch(co_rating_changes(rated), pairs_path, batch_id)
         finally:
+            rated.unpersist()
             batch.unpersist()
 
     return _start(ratings.select(*RATINGS.fieldNames()), checkpoint_path, handler, available_now, mode="append")
 
 
 def current_item_similarity(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = read_current(spark, f"{table_path}/similarity", ["item_a", "item_b"])
-    return cur.select("item_a", "item_b", "n_common", "weight")
+    """``item_a, item_b, n_common, weight`` of every co-rated pair as of the last committed batch."""
+    venues = read_summed(spark, f"{table_path}/venues", ["business_id"])
+    means = venues.select("business_id", (F.col("sum_stars") / F.col("n_ratings")).alias("mean_stars"))
+    return weigh_stats(read_summed(spark, f"{table_path}/pairs", ["item_a", "item_b"]), means)
 
 
 # ---------------------------------------------------------------- request scoring
@@ -145,7 +155,8 @@ def request_scores_stream(
 
     The rating matrix and the means are built once and checkpointed; each micro-batch scores its
     distinct pairs and writes its request rows to its own batch folder, so a replayed batch
-    replaces its earlier output and every request is scored exactly once.
+    replaces its earlier output and every request is scored exactly once. A batch looks up the raters of its own
+    venue pairs only, so its cost follows its requests.
     """
     scratch_root(ratings.sparkSession)
     matrix = rating_matrix(ratings).checkpoint(eager=True)
@@ -155,7 +166,7 @@ def request_scores_stream(
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "business_id", "stars").persist()
         try:
-            scores = score_pairs(matrix, means, users, rows)
+            scores = score_pairs(matrix, means, users, rows, few_pairs=True)
             scored = rows.join(
                 scores.select("user_id", "business_id", F.col("score").alias("prediction")),
                 ["user_id", "business_id"],

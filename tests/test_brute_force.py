@@ -1,13 +1,19 @@
 """Queries without reference SQL, checked against plain-Python computations on small tables."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.operators.graph import venue_components
+from tastegraph.operators.ratings import rating_matrix
+from tastegraph.operators.similarity import co_rating_stats, requested_co_rating_stats
 from tastegraph.plans import queries as q
+from tastegraph.session import scratch_root
 from tastegraph.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +48,29 @@ def test_graph_components_match_union_find(spark, small):
     assert got == expected
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    names = [f"v{i:04d}" for i in range(1000)]
+    random.Random(3).shuffle(names)
+    chain = [(f"u{i}", names[j]) for i in range(999) for j in (i, i + 1)] + [("alone", "w")]
+    scratch_root(spark)
+    labels, rounds = venue_components(spark.createDataFrame(chain, "user_id string, business_id string"))
+    assert {(r.business_id, r.label) for r in labels.collect()} == {(n, "v0000") for n in names} | {("w", "w")}
+    assert rounds <= 12
+
+
+def test_statistics_of_requested_pairs_equal_the_self_join(spark, small):
+    matrix = rating_matrix(read_table(spark, small, "ratings"))
+    venues = [r.business_id for r in matrix.select("business_id").distinct().orderBy("business_id").limit(60).collect()]
+    keys = [(a, b) for a in venues for b in venues if a <= b] + [(venues[0], venues[1]), (venues[0], "unknown")]
+    pairs = spark.createDataFrame(keys, "item_a string, item_b string")
+    expected = co_rating_stats(matrix, pairs)
+    columns = expected.columns
+    assert expected.count() > 60
+    for hot_item_rows in (20_000, 3):
+        got = requested_co_rating_stats(matrix, pairs, hot_item_rows=hot_item_rows)
+        assert_same_rows(got.select(columns).collect(), expected.collect(), columns)
+
+
 def test_approx_raters_within_bounds(spark, data_root):
     d = str(data_root / "sf0.01")
     exact = {r.business_id: r.n_raters for r in q.item_raters(spark, d).collect()}

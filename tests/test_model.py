@@ -123,7 +123,8 @@ def test_refit_replaces_the_saved_model(spark, tables, side):
 
 def test_training_partitions_follow_the_cores():
     assert training_partitions(0, 8) == 1
-    assert training_partitions(20_000, 8) == 1
+    assert training_partitions(2_000, 8) == 1
+    assert training_partitions(20_000, 8) == 8
     assert training_partitions(220_000, 8) == 8
     assert training_partitions(220_000, 2) == 2
     assert training_partitions(1_000_000_000, 3000) == 3000

@@ -9,7 +9,7 @@ from tastegraph.operators.ratings import item_means, rating_matrix
 from tastegraph.operators.similarity import co_rated_item_similarity
 from tastegraph.sources.csv_lines import ingest_rating_lines, quarantined_rating_lines
 from tastegraph.sources.tables import SCHEMAS, read_table
-from tastegraph.streaming import jobs
+from tastegraph.streaming import jobs, keyed_table
 from tests.compare import assert_same_rows
 
 
@@ -61,9 +61,13 @@ def test_item_means_and_matrix_streams(spark, small, tmp_path):
     assert_same_rows(got.collect(), rating_matrix(ratings).collect(), got.columns)
 
 
-def test_similarity_stream(spark, small, tmp_path):
+def test_similarity_stream(spark, small, tmp_path, monkeypatch):
+    """Later ratings of the same pair arrive in other batches, and the tables are merged after every second batch."""
+    monkeypatch.setattr(keyed_table, "MERGE_EVERY", 2)
     ratings = read_table(spark, small, "ratings")
-    files = _split_into_files(ratings, str(tmp_path / "src"), 3)
+    again = ratings.filter(F.pmod(F.xxhash64("user_id"), F.lit(3)) == 0).withColumn("stars", F.lit(6.0) - F.col("stars"))
+    ratings = ratings.unionByName(again)
+    files = _split_into_files(ratings, str(tmp_path / "src"), 5)
     _run_in_two_phases(
         spark, "ratings", files, str(tmp_path / "landing"),
         lambda s: jobs.item_similarity_stream(s, str(tmp_path / "sim"), str(tmp_path / "sim_ck")),
@@ -71,6 +75,30 @@ def test_similarity_stream(spark, small, tmp_path):
     got = jobs.current_item_similarity(spark, str(tmp_path / "sim"))
     expected = co_rated_item_similarity(rating_matrix(ratings), item_means(ratings))
     assert_same_rows(got.collect(), expected.collect(), got.columns)
+    last, later = keyed_table.parts_to_read(spark, str(tmp_path / "sim/pairs"))
+    assert last == 3 and later == [4]
+
+
+def test_merged_tables_survive_crashes(spark, tmp_path):
+    """A merge that ended early is ignored and made again; a replayed batch replaces its rows and nothing else."""
+    table = str(tmp_path / "table")
+
+    def write(batch_id, rows):
+        keyed_table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), table, batch_id)
+
+    for n in range(4):
+        write(n, [("a", n), (f"b{n}", 1)])
+    (tmp_path / "table/_merged/last_batch=3").mkdir(parents=True)
+    assert keyed_table.parts_to_read(spark, table) == (None, [0, 1, 2, 3])
+    keyed_table.merge_finished(spark, table, ["k"], 4, every=4)
+    assert keyed_table.parts_to_read(spark, table) == (3, [])
+    write(4, [("a", 7)])
+    write(4, [("a", 9)])
+    assert keyed_table.parts_to_read(spark, table) == (3, [4])
+    rows = {r.k: r.v for r in keyed_table.read_current(spark, table, ["k"]).collect()}
+    assert rows == {"a": 9, "b0": 1, "b1": 1, "b2": 1, "b3": 1}
+    assert {r.k: r.v for r in keyed_table.read_summed(spark, table, ["k"]).collect()}["a"] == 12
+    assert {r.k: r.v for r in keyed_table.read_current(spark, table, ["k"], before=4).collect()}["a"] == 3
 
 
 def test_activity_streams(spark, small, tmp_path):
