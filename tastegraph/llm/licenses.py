@@ -6,7 +6,14 @@ notice's words that found a partner is its coverage, so changed, missing or adde
 
 A copy with the least coverage lacks a known number of the notice's words. Alignments start at the notice's longest words, one
 more than that number, so every such copy has a start. Texts are only searched where enough long words lie close
-together. Null and empty texts have no notices.
+together.
+
+In a short notice the license's name is a small share of the words, so coverage alone would take one license for another. The
+words that name it must therefore all be there, side by side.
+
+Null and empty texts have no notices, an empty table gives an empty result, and repeated rows get the same notices each. Texts of
+any length are searched whole. Of overlapping notices with the same number of words found, the one with more coverage
+stays, then the first by name.
 """
 
 from __future__ import annotations
@@ -31,12 +38,16 @@ MIN_COVERAGE = 0.8
 
 @dataclass
 class Notice:
-    """Word hashes of a notice. ``places`` has its longest words' places, twice the number that a copy may lack and one more."""
+    """Word hashes of a notice. ``places`` has its longest words' places, twice the number that a copy may lack and one more.
+
+    ``names`` are the runs of words that name the license.
+    """
 
     license: str
     words: list[int]
     needed: int
     places: list[int]
+    names: list[list[int]]
 
     @property
     def lacking(self) -> int:
@@ -83,6 +94,11 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def has_run(words: list[int], run: list[int]) -> bool:
+    """Whether ``run`` occurs in ``words`` without other words in between."""
+    return any(words[i : i + len(run)] == run for i, word in enumerate(words) if word == run[0])
+
+
 def _hashed(notices: dict[str, list[str]], min_coverage: float) -> list[Notice]:
     found = []
     for name, texts in notices.items():
@@ -91,7 +107,8 @@ def _hashed(notices: dict[str, list[str]], min_coverage: float) -> list[Notice]:
             words = split_words([text.encode()], ALPHANUMERIC).hashes.tolist()
             needed = ceil(min_coverage * len(words) - 1e-9)
             places = sorted(range(len(words)), key=lambda i: (-len(plain[i]), i))
-            found.append(Notice(name, words, needed, places[: 2 * (len(words) - needed) + 1]))
+            names = [split_words([n.encode()], ALPHANUMERIC).hashes.tolist() for n in re.findall(r"\*([^*]+)\*", text)]
+            found.append(Notice(name, words, needed, places[: 2 * (len(words) - needed) + 1], names))
     return found
 
 
@@ -115,7 +132,7 @@ def notices_in(words: np.ndarray, notices: list[Notice]) -> list[dict]:
             if (uses & Counter(part)).total() < notice.needed:
                 continue
             pairs = align(notice.words, part)
-            if len(pairs) >= notice.needed:
+            if len(pairs) >= notice.needed and all(has_run(part[pairs[0][1] : pairs[-1][1] + 1], name) for name in notice.names):
                 found.append((len(pairs), len(pairs) / n, notice.license, start + pairs[0][1], start + pairs[-1][1] + 1))
     kept = []
     for _, coverage, name, start, end in sorted(set(found), key=lambda f: (-f[0], -f[1], f[2:])):

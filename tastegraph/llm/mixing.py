@@ -5,6 +5,9 @@ size is the source's repetition rate. A document is then taken ``floor(rate)`` t
 with the probability of the fraction that is left. The draw comes from a hash of the document's id
 and a seed, so reruns and recomputed tasks agree and no state is shared between tasks.
 
+With few documents in a source, or a few that hold most of its words, one draw can miss the target by far. Several seeds are
+therefore tried, their words are added up in one pass, and every source keeps the seed that comes nearest to its target.
+
 Null texts have no words. Documents without a source form a source of their own. Rows with equal
 ids take the same decision. An empty table gives an empty result.
 """
@@ -23,9 +26,10 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 
 
-def draw(key: Column, seed: int) -> Column:
+def draw(key: Column, seed: int | Column) -> Column:
     """A number from 0 to below 1 that depends on the key and the seed only."""
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    return F.pmod(F.xxhash64(seed.cast("int"), key), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
 def source_sizes(sized: DataFrame) -> DataFrame:
@@ -80,11 +84,26 @@ def copies(rate: Column, draw_column: Column) -> Column:
     return (F.floor(rate) + (draw_column < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mixing_plan(sized: DataFrame, weights: tuple[float, ...], max_repeats: float) -> DataFrame:
-    """``source, source_size, target, rate`` for a table with the columns ``source`` and ``size``."""
+def with_nearest_seeds(plan: DataFrame, sized: DataFrame, seed: int, n_seeds: int) -> DataFrame:
+    """Add ``seed``: of ``n_seeds`` seeds from ``seed`` on, the one whose copies bring the source's words nearest to its target.
+
+    ``sized`` has one row per document, ``key, source, size``. Words are added up per source and seed before the shuffle. Ties
+    go to the smallest seed.
+    """
+    rates = plan.select(F.col("source").alias("planned"), "rate")
+    joined = sized.join(rates, F.col("source").eqNullSafe(F.col("planned")))
+    seeds = range(seed, seed + n_seeds)
+    sums = joined.groupBy("source").agg(*[F.sum(F.col("size") * copies(F.col("rate"), draw(F.col("key"), s))).alias(f"s{s}") for s in seeds])
+    tried = sums.select(F.col("source").alias("planned"), F.array(*[F.struct(F.col(f"s{s}").alias("taken"), F.lit(s).alias("seed")) for s in seeds]).alias("tried"))
+    nearest = F.array_min(F.transform("tried", lambda t: F.struct(F.abs(t["taken"] - F.col("target")).alias("miss"), t["seed"].alias("seed"))))
+    return plan.join(tried, F.col("source").eqNullSafe(F.col("planned"))).select(*plan.columns, nearest["seed"].alias("seed"))
+
+
+def mixing_plan(sized: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int, n_seeds: int) -> DataFrame:
+    """``source, source_size, target, rate, seed`` for a table with the columns ``key``, ``source`` and ``size``."""
     weighted = saved(cyclic_weights(source_sizes(sized), weights), "mixing-weights")
     plan = source_targets(weighted, max_repeats).withColumnRenamed("size", "source_size").drop("weight")
-    return saved(plan, "mixing-plan")
+    return saved(with_nearest_seeds(saved(plan, "mixing-targets"), sized, seed, n_seeds), "mixing-plan")
 
 
 def sample_counts(
@@ -95,6 +114,7 @@ def sample_counts(
     weights: tuple[float, ...] = (1.0, 2.0, 3.0),
     max_repeats: float = 3.0,
     seed: int = 17,
+    n_seeds: int = 64,
 ) -> DataFrame:
     """One row per document: ``id, size, source_size, target, copies``, without the text.
 
@@ -102,16 +122,16 @@ def sample_counts(
     """
     sized = saved(
         docs.select(
-            F.col(id_column).alias("id"),
+            F.col(id_column).alias("key"),
             F.col(source_column).alias("source"),
             word_count(text_or_empty(text_column)).alias("size"),
-            draw(F.col(id_column), seed).alias("draw"),
         ),
         "mixing-sizes",
     )
-    plan = mixing_plan(sized, weights, max_repeats).withColumnRenamed("source", "planned_source")
+    plan = mixing_plan(sized, weights, max_repeats, seed, n_seeds).withColumnRenamed("source", "planned_source")
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-    return joined.select("id", "size", "source_size", "target", copies(F.col("rate"), F.col("draw")).alias("copies"))
+    taken = copies(F.col("rate"), draw(F.col("key"), F.col("seed")))
+    return joined.select(F.col("key").alias("id"), "size", "source_size", "target", taken.alias("copies"))
 
 
 def mix_sources(
@@ -122,16 +142,18 @@ def mix_sources(
     weights: tuple[float, ...] = (1.0, 2.0, 3.0),
     max_repeats: float = 3.0,
     seed: int = 17,
+    n_seeds: int = 64,
 ) -> DataFrame:
     """The mixed corpus: every document as often as its source's rate and its draw say, with its ``copy`` number from 1.
 
     Where the documents have a column ``copy``, the number's name gets an underscore more.
     """
-    sized = docs.select(F.col(source_column).alias("source"), word_count(text_or_empty(text_column)).alias("size"))
-    plan = mixing_plan(sized, weights, max_repeats).select(F.col("source").alias("planned_source"), "rate")
-    work = packed(docs, source=F.col(source_column), draw=draw(F.col(id_column), seed))
+    size = word_count(text_or_empty(text_column)).alias("size")
+    sized = saved(docs.select(F.col(id_column).alias("key"), F.col(source_column).alias("source"), size), "mixing-sizes")
+    plan = mixing_plan(sized, weights, max_repeats, seed, n_seeds).select(F.col("source").alias("planned_source"), "rate", "seed")
+    work = packed(docs, source=F.col(source_column), key=F.col(id_column))
     joined = work.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-    taken = joined.withColumn("copies", copies(F.col("rate"), F.col("draw"))).filter("copies > 0")
+    taken = joined.withColumn("copies", copies(F.col("rate"), draw(F.col("key"), F.col("seed")))).filter("copies > 0")
     number = "copy"
     while number in docs.columns:
         number += "_"
