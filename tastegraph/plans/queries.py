@@ -18,7 +18,9 @@ from tastegraph.functions.attributes import (
     encode_wifi,
 )
 from tastegraph.functions.scalars import compliment_total, scale_latitude, scale_longitude
-from tastegraph.operators import activity, backtest, metrics, model, neighborhood, ratings as rating_ops, similarity
+from tastegraph.operators import activity, backtest, history, metrics, model, neighborhood, ratings as rating_ops, similarity
+from tastegraph.operators.baseline import predict_baseline
+from tastegraph.operators.drift import feature_drift
 from tastegraph.operators.features import (
     BUSINESS_FEATURES,
     FEATURES,
@@ -34,6 +36,7 @@ from tastegraph.operators.features import (
 from tastegraph.operators.graph import rating_graph_components as graph_components
 from tastegraph.plans.hybrid import align_scores as align, blend_scores as blend, predict_hybrid, venue_mean_scores
 from tastegraph.plans.request_files import score_request_files as score_files
+from tastegraph.plans.time_split import score_later_ratings
 from tastegraph.session import new_scratch_dir, scratch_root
 from tastegraph.sources import csv_lines, json_records
 from tastegraph.sources.files import read_predictions_csv, write_predictions_csv
@@ -390,6 +393,21 @@ def cf_latest_rating_backtest(spark: SparkSession, tables_dir: str) -> DataFrame
     return predictions
 
 
+def _reported(predictions: DataFrame, purpose: str) -> DataFrame:
+    """Write the predictions and, beside them, their RMSE and error histogram; returns the written rows."""
+    folder = new_scratch_dir(predictions.sparkSession, purpose)
+    predictions.write.parquet(f"{folder}/predictions")
+    written = predictions.sparkSession.read.parquet(f"{folder}/predictions")
+    metrics.error_report(written).write.json(f"{folder}/error_report.json")
+    return written
+
+
+def baseline_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request scored by overall mean, user and venue effect: what the other scores have to beat."""
+    scored = predict_baseline(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "requests"))
+    return _reported(scored, "baseline_rating_predictions")
+
+
 # ---------------------------------------------------------------- blends with the venue-mean stand-in
 
 
@@ -472,6 +490,16 @@ def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature's values differ between the training ratings and the requests."""
+    return feature_drift(training_feature_table(spark, tables_dir), feature_table(spark, tables_dir), FEATURES)
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about user and venue just before each rating."""
+    return history.point_in_time_features(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "tips"))
+
+
 # ---------------------------------------------------------------- the boosted-tree model
 
 
@@ -547,6 +575,19 @@ def hybrid_error_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.error_by_segment(hybrid.join(classified, ["user_id", "business_id"], "left"))
 
 
+def model_cf_stacking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best CF weight of each cold-start segment, and its error beside that of the one global weight."""
+    classified = _cf_inputs(spark, tables_dir)[4].select("user_id", "business_id", "segment")
+    scored = _hybrid(spark, tables_dir).join(classified, ["user_id", "business_id"], "left")
+    return metrics.alpha_by_segment(scored, ALPHA)
+
+
+def hybrid_time_split_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """The hybrid job as of ``cutoff``, scored on all ratings since then."""
+    tables = [_t(spark, tables_dir, name) for name in ("ratings", "venues", "tips")]
+    return _reported(score_later_ratings(*tables, cutoff), "hybrid_time_split_backtest")
+
+
 def ranking_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the CF, model and blended scores order two of a user's labelled requests as the labels do."""
     fitted, _, _ = _rating_model(spark, tables_dir)

@@ -369,6 +369,36 @@ FEATURE_NULL_PROFILE_SQL = (
         for name in _FEATURE_NAMES
     )
 )
+_FEATURE_VALUES = "\n  UNION ALL ".join(
+    f"SELECT '{name}' AS feature, {name}::DOUBLE AS value, {train} AS train FROM {rows}"
+    for name in _FEATURE_NAMES
+    for train, rows in ((1, "t"), (0, "r"))
+)
+FEATURE_DRIFT_SQL = f"""
+WITH t AS ({_feature_rows('ratings').strip()}),
+r AS ({_feature_rows('requests').strip()}),
+v AS ({_FEATURE_VALUES}),
+shares AS (
+  SELECT feature,
+         count(*) FILTER (WHERE value IS NULL AND train = 1) / nullif(count(*) FILTER (WHERE train = 1), 0) AS train_null_share,
+         count(*) FILTER (WHERE value IS NULL AND train = 0) / nullif(count(*) FILTER (WHERE train = 0), 0) AS request_null_share
+  FROM v GROUP BY feature),
+up_to AS (
+  SELECT feature, sum(train) OVER x / nullif(sum(train) OVER y, 0) AS a, sum(1 - train) OVER x / nullif(sum(1 - train) OVER y, 0) AS b
+  FROM v WHERE value IS NOT NULL WINDOW x AS (PARTITION BY feature ORDER BY value), y AS (PARTITION BY feature)),
+d AS (SELECT feature, max(abs(a - b)) AS distance FROM up_to GROUP BY feature)
+SELECT feature, train_null_share, request_null_share, distance FROM shares LEFT JOIN d USING (feature)"""
+POINT_IN_TIME_FEATURES_SQL = """
+SELECT user_id, business_id, stars, rated_at,
+  CASE WHEN rated_at IS NOT NULL THEN (SELECT count(*) FROM ratings e WHERE e.user_id = r.user_id AND e.rated_at < r.rated_at) END
+    AS user_prior_ratings,
+  (SELECT avg(stars) FROM ratings e WHERE e.user_id = r.user_id AND e.rated_at < r.rated_at) AS user_prior_mean,
+  CASE WHEN rated_at IS NOT NULL THEN (SELECT count(*) FROM ratings e WHERE e.business_id = r.business_id AND e.rated_at < r.rated_at) END
+    AS venue_prior_ratings,
+  (SELECT avg(stars) FROM ratings e WHERE e.business_id = r.business_id AND e.rated_at < r.rated_at) AS venue_prior_mean,
+  (SELECT sum(likes)::BIGINT FROM tips t WHERE t.user_id = r.user_id AND t.business_id = r.business_id AND t.date < r.rated_at)
+    AS prior_tip_likes
+FROM ratings r"""
 
 # Uploaded CSV lines: headers per file, field split, validation.
 _LINES = r"""
