@@ -26,3 +26,5 @@ MAX_BINS = 32
 HOT_USER_ROWS = 2000
 # Venues with more raters than this have them looked up by several tasks when single pairs are asked for.
 HOT_ITEM_ROWS = 20_000
+# Co-rated pairs that one task makes and adds up; their sums stay in its memory.
+PAIRS_PER_TASK = 3_000_000

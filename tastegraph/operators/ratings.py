@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from tastegraph.session import scratch_root
 
 
 def item_means(ratings: DataFrame) -> DataFrame:
@@ -46,6 +49,41 @@ def means_of_totals(pairs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def numbered_venues(venues: DataFrame) -> DataFrame:
+    """``venues``, one row per ``business_id``, with ``number``: whole numbers from 0 in the binary order of the ids.
+
+    Tables with very many venue ids take a fraction of the space with numbers, and ties are broken as by the ids.
+    """
+    scratch_root(venues.sparkSession)
+    ordered = venues.filter(F.col("business_id").isNotNull()).orderBy("business_id")
+    # The place of a row is its partition times 2**33 plus its place there.
+    placed = ordered.withColumn("place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    number = F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(starts), "part").select(*venues.columns, number.cast("int").alias("number"))
+
+
+def with_numbers(rows: DataFrame, venues: DataFrame, *columns: str) -> DataFrame:
+    """Replace the venue ids in ``columns`` by their numbers; rows with an unknown venue are left out."""
+    return _exchanged(rows, venues.select(F.col("business_id").alias("_from"), F.col("number").alias("_to")), columns)
+
+
+def with_ids(rows: DataFrame, venues: DataFrame, *columns: str) -> DataFrame:
+    """Replace venue numbers in ``columns`` by the ids."""
+    return _exchanged(rows, venues.select(F.col("number").alias("_from"), F.col("business_id").alias("_to")), columns)
+
+
+def _exchanged(rows: DataFrame, names: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    # There are far fewer venues than rows, so the names go to the rows.
+    for column in columns:
+        joined = rows.join(F.broadcast(names), rows[column] == names["_from"])
+        rows = joined.select(*[F.col("_to").alias(c) if c == column else rows[c] for c in rows.columns])
+    return rows
+
+
 def item_raters(ratings: DataFrame) -> DataFrame:
     """Distinct raters of every venue, sorted in binary order, with their number."""
     return (

@@ -8,11 +8,10 @@ matrix ratings of ``a`` and ``b``:
 * ``n >= 3``: the Pearson correlation of ``x`` and ``y`` over the common raters, 0 when either
   side has zero variance.
 
-Co-rating statistics come from a self-join of the rating matrix on the user. The join is quadratic
-in a user's number of ratings, so users above ``hot_user_rows`` are salted: their left-side rows
-are spread over several salt values and their right-side rows replicated to each, which splits
-one heavy user's pair generation over many tasks. Statistics are sums and central moments, which
-Spark aggregates partially before the shuffle on the pair key.
+Co-rating statistics come from the users' rating lists. Every rating is sent to its venue's task together with the rest of
+the user's list, and the pairs are made and added up there. The lists are a small part of the pairs, of which there are as
+many as the square of a user's ratings, so only lists are shuffled. Venue ids can have any type; with the whole numbers of
+``numbered_venues`` the lists are smallest.
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tastegraph.config import HOT_ITEM_ROWS, HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
+from tastegraph.config import HOT_ITEM_ROWS, HOT_USER_ROWS, PAIRS_PER_TASK, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
+from tastegraph.operators.ratings import numbered_venues, with_ids, with_numbers
+from tastegraph.session import scratch_root
 
 
 def _salted_sides(matrix: DataFrame, hot_user_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -50,6 +51,35 @@ def _salted_sides(matrix: DataFrame, hot_user_rows: int) -> tuple[DataFrame, Dat
     return left, right
 
 
+def co_rated(matrix: DataFrame, same_item: bool = True, hot_user_rows: int = HOT_USER_ROWS) -> tuple[DataFrame, int]:
+    """``item_a, item_b, x, y`` of every user's pairs ``item_a <= item_b``, dealt to tasks by ``item_a``, and the number of tasks.
+
+    Statistics per pair need no further shuffle. The list of a user above ``hot_user_rows`` is spread by several tasks. There are
+    as many tasks as keep the pairs of each in memory.
+    """
+    scratch_root(matrix.sparkSession)
+    rated = matrix.filter(F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
+    lists = rated.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("business_id", "stars"))).alias("rated"))
+    lists = lists.select("user_id", F.col("rated.business_id").alias("items"), F.col("rated.stars").alias("values")).checkpoint(eager=True)
+    size = F.size("items").cast("bigint")
+    n_pairs = lists.agg(F.sum(size * (size + 1) / 2)).first()[0] or 0
+    tasks = max(matrix.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK) + 1)
+
+    first = F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.lit(hot_user_rows)))
+    parts = lists.select("*", first.alias("first")).repartition("user_id", "first")
+    own = parts.select("items", "values", "first", F.posexplode(F.slice("items", F.col("first") + 1, hot_user_rows)).alias("at", "item_a"))
+    place = F.col("first") + F.col("at") + 1
+    rest = place if same_item else place + 1
+    sent = own.select(
+        "item_a",
+        F.element_at("values", place).alias("x"),
+        F.slice("items", rest, F.size("items")).alias("items"),
+        F.slice("values", rest, F.size("items")).alias("values"),
+    )
+    met = sent.repartition(tasks, "item_a").select("item_a", "x", "values", F.posexplode("items").alias("at", "item_b"))
+    return met.select("item_a", "item_b", "x", F.get("values", F.col("at")).alias("y")), tasks
+
+
 def _co_rating_sums(x: Column, y: Column, scale: float, prefix: str = "") -> list[Column]:
     """Statistics of the common raters' ratings ``x`` and ``y``; rows where both are null don't count."""
     sums = {
@@ -73,27 +103,28 @@ def co_rating_stats(
 ) -> DataFrame:
     """Co-rating statistics of venue pairs ``item_a <= item_b`` (``<`` when ``same_item`` is off).
 
-    With ``pairs`` (columns ``item_a``, ``item_b``), only those pairs are returned: both sides of
-    the self-join are first reduced to the venues that occur in them, and the aggregated
-    statistics are semi-joined to the pairs. Filtering after the aggregation lets Spark combine
-    the joined rows map-side before the shuffle on the pair key, and the aggregate's output is
-    already partitioned on that key, so only the pairs are shuffled for the semi-join. Pairs
-    without a common rater are absent.
+    With ``pairs`` (columns ``item_a``, ``item_b``), only those pairs are returned. Pairs without a common rater are absent.
     """
-    left, right = _salted_sides(matrix, hot_user_rows)
-    if pairs is not None:
-        left = left.join(pairs.select("item_a").distinct(), "item_a", "left_semi")
-        right = right.join(pairs.select("item_b").distinct(), "item_b", "left_semi")
-    order = left["item_a"] <= right["item_b"] if same_item else left["item_a"] < right["item_b"]
-    joined = left.join(
-        right,
-        (left["user_id"] == right["user_id"]) & (left["salt"] == right["salt"]) & order,
-        "inner",
-    ).select(left["item_a"], right["item_b"], left["x"], right["y"])
-    stats = joined.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
     if pairs is not None:
-        stats = stats.join(pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
-    return stats
+        stats = _asked_stats(matrix, pairs, same_item, hot_user_rows, scale)
+        return stats.filter("met").drop("met")
+    joined, _ = co_rated(matrix, same_item, hot_user_rows)
+    return joined.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
+
+
+def _asked_stats(matrix: DataFrame, pairs: DataFrame, same_item: bool, hot_user_rows: int, scale: float) -> DataFrame:
+    """Co-rating statistics of all given pairs; ``met`` tells whether a pair has a common rater.
+
+    The pairs go to the task of their ``item_a``, like the ratings, and mark the statistics to keep there.
+    """
+    joined, tasks = co_rated(matrix, same_item, hot_user_rows)
+    none = F.lit(None).cast("double")
+    asked = pairs.select("item_a", "item_b").repartition(tasks, "item_a")
+    asked = asked.select("*", none.alias("x"), none.alias("y"), F.lit(True).alias("asked"))
+    stats = joined.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("item_a", "item_b")
+    marks = [F.bool_or("asked").alias("asked"), F.bool_or(~F.col("asked")).alias("met")]
+    found = stats.agg(*_co_rating_sums(F.col("x"), F.col("y"), scale), *marks)
+    return found.filter("asked").drop("asked")
 
 
 def requested_co_rating_stats(
@@ -245,7 +276,7 @@ def tier_weight(stats_prefix: str = "", scale: float = RATING_SCALE) -> Column:
 def _with_means(pairs: DataFrame, means: DataFrame) -> DataFrame:
     ma = means.select(F.col("business_id").alias("item_a"), F.col("mean_stars").alias("mean_a"))
     mb = means.select(F.col("business_id").alias("item_b"), F.col("mean_stars").alias("mean_b"))
-    return pairs.join(ma, "item_a", "left").join(mb, "item_b", "left")
+    return pairs.join(F.broadcast(ma), "item_a", "left").join(F.broadcast(mb), "item_b", "left")
 
 
 def pair_similarity(
@@ -265,12 +296,10 @@ def pair_similarity(
     """
     keys = pairs.select("item_a", "item_b")
     if few_pairs:
-        stats = requested_co_rating_stats(matrix, keys, scale=scale)
+        stats = keys.join(requested_co_rating_stats(matrix, keys, scale=scale), ["item_a", "item_b"], "left")
     else:
-        stats = co_rating_stats(matrix, keys, same_item=True, hot_user_rows=hot_user_rows, scale=scale)
-    full = _with_means(keys.join(stats, ["item_a", "item_b"], "left"), means).withColumn(
-        "n_common", F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint")
-    )
+        stats = _asked_stats(matrix, keys, True, hot_user_rows, scale).drop("met")
+    full = _with_means(stats, means).withColumn("n_common", F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint"))
     return full.withColumn(
         "weight",
         tier_weight(scale=scale),
@@ -284,8 +313,16 @@ def co_rated_item_similarity(
     scale: float = RATING_SCALE,
 ) -> DataFrame:
     """Similarity of every pair of distinct venues with at least one common rater (a < b)."""
-    stats = co_rating_stats(matrix, None, same_item=False, hot_user_rows=hot_user_rows, scale=scale)
-    return weigh_stats(stats, means, scale)
+    venues = numbered_venues(means.select("business_id", "mean_stars"))
+    return with_ids(numbered_item_similarity(matrix, venues, hot_user_rows, scale), venues, "item_a", "item_b")
+
+
+def numbered_item_similarity(
+    matrix: DataFrame, venues: DataFrame, hot_user_rows: int = HOT_USER_ROWS, scale: float = RATING_SCALE
+) -> DataFrame:
+    """``co_rated_item_similarity`` with the numbers of ``numbered_venues`` instead of ids."""
+    stats = co_rating_stats(with_numbers(matrix, venues, "business_id"), None, False, hot_user_rows, scale)
+    return weigh_stats(stats, venues.select(F.col("number").alias("business_id"), "mean_stars"), scale)
 
 
 def similar_businesses_top_k(similarity: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -322,33 +359,32 @@ def similarity_drift(
 ) -> DataFrame:
     """Similarity of every co-rated pair of venues from the ratings before ``cutoff`` and from all ratings.
 
-    Both snapshots come from one join: a (venue, user) pair carries its rating in either, and the statistics of the older one
+    Both snapshots come from one set of pairs: a (venue, user) pair carries its rating in either, and the statistics of the older one
     count the raters who had rated both venues by then. Ratings without a time are new. ``weight_old`` and ``drift`` are
     null where no user had rated both. Weights and drift are rounded to 9 places.
     """
     old = F.when(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"), F.col("stars"))
     matrix = ratings.groupBy("business_id", "user_id").agg(F.struct(F.max("stars").alias("new"), F.max(old).alias("old")).alias("stars"))
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("new"), F.avg(old).alias("old"))
-    left, right = _salted_sides(matrix, hot_user_rows)
-    same_rater = (left["user_id"] == right["user_id"]) & (left["salt"] == right["salt"]) & (left["item_a"] < right["item_b"])
-    joined = left.join(right, same_rater).select("item_a", "item_b", "x", "y")
+    venues = numbered_venues(means)
+    joined, _ = co_rated(with_numbers(matrix, venues, "business_id"), False, hot_user_rows)
     by_then = F.col("x.old").isNotNull() & F.col("y.old").isNotNull()
     stats = joined.groupBy("item_a", "item_b").agg(
         *_co_rating_sums(F.col("x.new"), F.col("y.new"), scale, "new_"),
         *_co_rating_sums(F.when(by_then, F.col("x.old")), F.when(by_then, F.col("y.old")), scale, "old_"),
     )
     for side in ("a", "b"):
-        own = means.select(
-            F.col("business_id").alias(f"item_{side}"), F.col("new").alias(f"new_mean_{side}"), F.col("old").alias(f"old_mean_{side}")
+        own = venues.select(
+            F.col("number").alias(f"item_{side}"), F.col("new").alias(f"new_mean_{side}"), F.col("old").alias(f"old_mean_{side}")
         )
-        stats = stats.join(own, f"item_{side}", "left")
+        stats = stats.join(F.broadcast(own), f"item_{side}", "left")
     weights = stats.withColumns(
         {
             "weight_new": tier_weight("new_", scale),
             "weight_old": F.when(F.col("old_n_common") > 0, tier_weight("old_", scale)),
         }
     )
-    return weights.select(
+    drift = weights.select(
         "item_a",
         "item_b",
         F.col("old_n_common").alias("n_common_old"),
@@ -357,6 +393,7 @@ def similarity_drift(
         rounded(F.col("weight_new"), ROUND_PLACES).alias("weight_new"),
         rounded(F.col("weight_new") - F.col("weight_old"), ROUND_PLACES).alias("drift"),
     )
+    return with_ids(drift, venues, "item_a", "item_b")
 
 
 def drift_summary(drift: DataFrame) -> DataFrame:

@@ -118,9 +118,36 @@ def test_needed_pair_stats_combine_before_the_pair_shuffle(spark, small):
     stats = co_rating_stats(matrix, pairs)
     plan = stats._jdf.queryExecution().executedPlan().toString()
     tree = plan.split("\n")
-    semi = next(i for i, line in enumerate(tree) if "LeftSemi" in line)
-    below = "\n".join(tree[semi:])
-    assert "partial_count" in below and "partial_sum" in below
-    assert "item_a" in tree[semi] and "item_b" in tree[semi]
-    # The filter to the needed pairs is the last join: no aggregation sits above it.
-    assert "HashAggregate" not in "\n".join(tree[:semi])
+    # Pairs are made in the task that adds them up: nothing above that step is shuffled, neither pairs nor statistics.
+    made = next(i for i, line in enumerate(tree) if "Generate posexplode(items" in line)
+    above = "\n".join(tree[:made])
+    assert "partial_count" in above and "partial_sum" in above
+    assert "Exchange" not in above and "Join" not in above
+    # The filter to the needed pairs is the last step: no aggregation sits above it.
+    last = next(i for i, line in enumerate(tree) if "Filter" in line)
+    assert "HashAggregate" not in "\n".join(tree[:last])
+
+
+def test_shared_raters_of_very_active_users_and_lone_pairs(spark):
+    # Made-up ratings: one user with many venues, split over several tasks, and a venue without company.
+    rows = [("u", f"v{i:02d}", float(i % 5 + 1)) for i in range(30)] + [("w", "v03", 2.0), ("w", "v07", 5.0), ("x", "alone", 4.0)]
+    matrix = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    asked = [("v03", "v07"), ("v03", "v03"), ("alone", "v00"), ("v00", "v29")]
+    pairs = spark.createDataFrame(asked, "item_a string, item_b string")
+    from tastegraph.operators.similarity import co_rating_stats, pair_similarity
+
+    found = co_rating_stats(matrix, pairs, hot_user_rows=4)
+    got = {(r.item_a, r.item_b): (r.n_common, r.sum_a, r.sum_b, r.sum_ab) for r in found.collect()}
+    assert got == {("v03", "v07"): (2, 6.0, 8.0, 22.0), ("v03", "v03"): (2, 6.0, 6.0, 20.0), ("v00", "v29"): (1, 1.0, 5.0, 5.0)}
+    assert co_rating_stats(matrix, same_item=False, hot_user_rows=4).count() == 30 * 29 // 2
+    means = matrix.groupBy("business_id").agg(F.avg("stars").alias("mean_stars"))
+    common = {(r.item_a, r.item_b): r.n_common for r in pair_similarity(pairs, matrix, means).collect()}
+    assert common == {asked[0]: 2, asked[1]: 2, asked[2]: 0, asked[3]: 1}
+
+
+def test_venue_numbers_follow_the_order_of_ids(spark):
+    from tastegraph.operators.ratings import numbered_venues
+
+    ids = spark.range(1000).selectExpr("concat(char(65 + id % 50), id) AS business_id").repartition(7)
+    found = {r.business_id: r.number for r in numbered_venues(ids).collect()}
+    assert found == {name: i for i, name in enumerate(sorted(found))} and len(found) == 1000
