@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegraph.functions.scalars import checkin_size
-from tastegraph.operators.neighborhood import score_pairs
-from tastegraph.operators.ratings import item_means, rating_matrix, user_means
+from tastegraph.operators.neighborhood import score_numbered
+from tastegraph.operators.ratings import item_means, numbered_venues, rating_matrix, user_means, with_numbers
 from tastegraph.operators.similarity import co_rating_changes, weigh_stats
 from tastegraph.session import scratch_root
 from tastegraph.sources.csv_lines import classify_headed_rating_lines
@@ -159,14 +159,14 @@ def request_scores_stream(
     venue pairs only, so its cost follows its requests.
     """
     scratch_root(ratings.sparkSession)
-    matrix = rating_matrix(ratings).checkpoint(eager=True)
-    means = item_means(ratings).checkpoint(eager=True)
+    venues = numbered_venues(item_means(ratings))
+    matrix = with_numbers(rating_matrix(ratings), venues, "business_id").checkpoint(eager=True)
     users = user_means(ratings).checkpoint(eager=True)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "business_id", "stars").persist()
         try:
-            scores = score_pairs(matrix, means, users, rows, few_pairs=True)
+            scores = score_numbered(matrix, venues, users, rows, few_pairs=True)
             scored = rows.join(
                 scores.select("user_id", "business_id", F.col("score").alias("prediction")),
                 ["user_id", "business_id"],
