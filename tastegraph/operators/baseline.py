@@ -1,9 +1,10 @@
 """The baseline of every recommender: overall mean, how lenient the user is and how good the venue is.
 
 The effects minimise the squared errors plus a penalty on their squares. That is one linear system over all users and venues. The
-users' effects follow from the venues', so only the venues' are searched, by conjugate gradients. Each step joins the rated pairs with
-the current direction once per side and adds up per user and per venue, combined before each shuffle. Steps are written to
-the shared checkpoint folder. Their number depends on how well the ratings are connected, hardly on how many there are.
+users' effects follow from the venues', so only the venues' are searched, by conjugate gradients. Each step reads the users' lists of
+rated venues, numbered, with the current direction beside them, and adds up per user and per venue. Only lists and sums are
+shuffled. Steps are written to the shared checkpoint folder. Their number depends on how well the ratings are connected, hardly on
+how many there are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.operators.ratings import numbered_venues, with_numbers
 from tastegraph.session import scratch_root
 
 # Weight of the squared effects against the squared errors.
@@ -19,15 +21,17 @@ PENALTY = 0.7
 PRECISION = 1e-12
 
 
-def _per_user(pairs: DataFrame, venues: DataFrame, value: Column, penalty: float) -> DataFrame:
+def _per_user(lists: DataFrame, venues: DataFrame, value: Column, penalty: float) -> DataFrame:
     """``user_id, user_value``: the sum of ``value`` over a user's pairs, divided by their number of ratings plus the penalty."""
-    of_user = pairs.join(venues, "business_id").groupBy("user_id")
+    pairs = lists.select("user_id", F.inline(F.arrays_zip("number", "n", "above")))
+    of_user = pairs.join(F.broadcast(venues), "number").groupBy("user_id")
     return of_user.agg((F.sum(value) / (F.sum("n") + F.lit(penalty))).alias("user_value"))
 
 
-def _per_venue(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """``business_id, back``: what the users' values add up to over a venue's ratings."""
-    return pairs.join(users, "user_id").groupBy("business_id").agg(F.sum(F.col("n") * F.col("user_value")).alias("back"))
+def _per_venue(lists: DataFrame, users: DataFrame) -> DataFrame:
+    """``number, back``: what the users' values add up to over a venue's ratings."""
+    pairs = lists.select("user_id", "number", "n").join(users, "user_id").select("user_value", F.inline(F.arrays_zip("number", "n")))
+    return pairs.groupBy("number").agg(F.sum(F.col("n") * F.col("user_value")).alias("back"))
 
 
 def _total(rows: DataFrame, value: Column) -> float:
@@ -44,26 +48,36 @@ def rating_effects(
     scratch_root(ratings.sparkSession)
     mean = ratings.agg(F.avg("stars")).first()[0]
     above = F.sum(F.col("stars") - F.lit(mean).cast("double")).alias("above")
-    pairs = ratings.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"), above).checkpoint(eager=True)
+    pairs = ratings.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).cast("int").alias("n"), above).checkpoint(eager=True)
 
     venues = pairs.groupBy("business_id").agg((F.sum("n") + F.lit(penalty)).alias("weight"), F.sum("above").alias("above_all"))
-    users = _per_user(pairs, venues.select("business_id"), F.col("above"), penalty)
+    venues = numbered_venues(venues)
+    rated = with_numbers(pairs, venues, "business_id").groupBy("user_id")
+    rated = rated.agg(F.collect_list(F.struct(F.col("business_id").alias("number"), "n", "above")).alias("rated"))
+    lists = rated.select("user_id", *[F.col(f"rated.{c}").alias(c) for c in ("number", "n", "above")]).checkpoint(eager=True)
+    users = _per_user(lists, venues.select("number"), F.col("above"), penalty)
     rest = F.col("above_all") - F.col("back")
-    state = venues.join(_per_venue(pairs, users), "business_id").select(
-        "business_id", "weight", F.lit(0.0).alias("effect"), rest.alias("rest"), (rest / F.col("weight")).alias("step")
+    state = venues.join(_per_venue(lists, users), "number").select(
+        "business_id",
+        "number",
+        "weight",
+        F.lit(0.0).alias("effect"),
+        rest.alias("rest"),
+        (rest / F.col("weight")).alias("step"),
     )
     state = state.checkpoint(eager=True)
     error = _total(state, F.col("rest") * F.col("rest") / F.col("weight"))
     goal = error * precision**2
     while error > goal:
-        users = _per_user(pairs, state.select("business_id", "step"), F.col("n") * F.col("step"), penalty)
+        users = _per_user(lists, state.select("number", "step"), F.col("n") * F.col("step"), penalty)
         pull = F.col("weight") * F.col("step") - F.col("back")
-        state = state.join(_per_venue(pairs, users), "business_id").withColumn("pull", pull).drop("back").checkpoint(eager=True)
+        state = state.join(_per_venue(lists, users), "number").withColumn("pull", pull).drop("back").checkpoint(eager=True)
         length = F.lit(error / _total(state, F.col("step") * F.col("pull")))
         rest = F.col("rest") - length * F.col("pull")
         left = _total(state, rest * rest / F.col("weight"))
         state = state.select(
             "business_id",
+            "number",
             "weight",
             (F.col("effect") + length * F.col("step")).alias("effect"),
             rest.alias("rest"),
@@ -71,7 +85,8 @@ def rating_effects(
         )
         error = left
     effects = state.select("business_id", F.col("effect").alias("venue_effect"))
-    users = _per_user(pairs, effects, F.col("above") - F.col("n") * F.col("venue_effect"), penalty)
+    unexplained = F.col("above") - F.col("n") * F.col("effect")
+    users = _per_user(lists, state.select("number", "effect"), unexplained, penalty)
     return mean, users.withColumnRenamed("user_value", "user_effect"), effects
 
 

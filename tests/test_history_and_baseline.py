@@ -145,3 +145,30 @@ def test_the_baseline_query_reports_its_errors(spark, data_root):
     folder = Path(scored.inputFiles()[0].removeprefix("file:")).parents[1]
     report = json.loads("".join(p.read_text() for p in (folder / "error_report.json").glob("part-*")))
     assert report["rmse"] == pytest.approx(metrics.rmse(scored).first().rmse)
+
+
+def test_baseline_steps_move_no_rated_pairs(spark):
+    from tastegraph.operators.baseline import _per_user
+
+    lists = spark.createDataFrame([("u", [0, 1], [1, 2], [0.5, -1.0])], "user_id string, number array<int>, n array<int>, above array<double>")
+    venues = spark.createDataFrame([(0, 2.0), (1, 3.0)], "number int, step double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _per_user(lists, venues, F.col("n") * F.col("step"), 0.5)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+        assert found.first().user_value == 8.0 / 3.5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_feature_joins_move_rows_by_pair_before_features_are_attached(spark, data_root):
+    from tastegraph.plans import queries
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = queries.training_feature_table(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.split("\n") if "Join LeftOuter" in line]
+    assert "user_id" in joins[-1] and "business_id" in joins[-1] and "user_id" not in joins[0]
