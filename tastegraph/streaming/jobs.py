@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastegraph.functions.scalars import checkin_size
 from tastegraph.operators.neighborhood import score_numbered
-from tastegraph.operators.ratings import item_means, numbered_venues, rating_matrix, user_means, with_numbers
-from tastegraph.operators.similarity import co_rating_changes, weigh_stats
+from tastegraph.operators.ratings import item_means, numbered_venues, rating_matrix, user_means, with_ids, with_numbers
+from tastegraph.operators.similarity import co_rating_changes, co_rating_stats, weigh_stats
 from tastegraph.session import scratch_root
 from tastegraph.sources.csv_lines import classify_headed_rating_lines
 from tastegraph.sources.tables import RATING_LINES, RATINGS
@@ -126,7 +126,7 @@ def item_similarity_stream(
             write_batch(changed.select(*cell, F.col("new").alias("stars")), matrix_path, batch_id)
             totals = batch.groupBy("business_id").agg(F.count("stars").alias("n_ratings"), F.sum("stars").alias("sum_stars"))
             write_batch(totals, venues_path, batch_id)
-            write_batch(co_rating_changes(rated), pairs_path, batch_id)
+            write_batch(co_rating_changes(rated) if batch_id > 0 else _first_co_ratings(rated), pairs_path, batch_id)
         finally:
             rated.unpersist()
             batch.unpersist()
@@ -134,6 +134,13 @@ def item_similarity_stream(
     return _start(ratings.select(*RATINGS.fieldNames()), checkpoint_path, handler, available_now, mode="append")
 
 
+def _first_co_ratings(rated: DataFrame) -> DataFrame:
+    """Co-rating sums when all ratings are new: every pair of a user counts, so they are added up from the rating lists."""
+    venues = numbered_venues(rated.select("business_id").distinct())
+    matrix = with_numbers(rated.select("business_id", "user_id", F.col("new").alias("stars")), venues, "business_id")
+    return with_ids(co_rating_stats(matrix, same_item=False), venues, "item_a", "item_b")
+
+
 def current_item_similarity(spark: SparkSession, table_path: str) -> DataFrame:
     """``item_a, item_b, n_common, weight`` of every co-rated pair as of the last committed batch."""
     venues = read_summed(spark, f"{table_path}/venues", ["business_id"])

@@ -71,8 +71,11 @@ def read_current(spark: SparkSession, table_path: str, keys: list[str], before:
 
 
 def read_summed(spark: SparkSession, table_path: str, keys: list[str], before: int | None = None) -> DataFrame:
-    """The sum of every value per key, for tables whose batches hold changes."""
+    """The sum of every value per key, for tables whose batches hold changes, one row per key in each."""
     history = read_history(spark, table_path, before)
+    last, batches = parts_to_read(spark, table_path, before)
+    if len(batches) + (last is not None) == 1:
+        return history.drop("batch_id")
     return history.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in history.columns if c not in keys and c != "batch_id"])
 
 
