@@ -145,10 +145,9 @@ def feature_table(
     """
     keep = keep or ["user_id", "business_id", "stars"]
     users = user_features(reviewers, order_cols).withColumn("has_user_record", F.lit(True))
-    joined = join_tip_features(
-        join_business_features(join_user_features(rows, users), venue_side(venues, checkins, photos, order_cols)),
-        tip_likes(tips),
-    )
+    # The tips come first: their join moves every row by user and venue, which costs least before the other features are attached.
+    joined = join_user_features(join_tip_features(rows, tip_likes(tips)), users)
+    joined = join_business_features(joined, venue_side(venues, checkins, photos, order_cols))
     flags = []
     if with_source_flags:
         flags = [
