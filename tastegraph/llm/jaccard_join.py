@@ -2,9 +2,9 @@
 
 The shingles of every document are hashed into groups, and the join works on the groups:
 
-1. Two similar sets differ in a bounded number of shingles. With one group more than that number, at least one
-   group is the same in both. Documents meet in a cluster when they share such a group, so the sets that have to be
-   compared are found with equality joins only.
+1. Two similar sets differ in a bounded number of shingles, so some groups are the same in both. Documents meet in a cluster when
+   they share such a group, so the sets that have to be compared are found with equality joins only. The groups of larger sets hold
+   more shingles: common passages alone don't make one, and clusters don't grow together in large tables.
 2. Inside a cluster the numbers of shingles per group are the coordinates of a point. The points are packed into
    the leaves of an R-tree, each with the largest value of every coordinate. The sum of coordinate-wise minima of
    a point and a leaf, or of two points, is never below the overlap of the sets; what stays under the needed
@@ -15,13 +15,14 @@ Only connected documents are looked for, so documents already connected are not
 of copies costs about one comparison per member. Clusters above ``BLOCK`` shingles are split by size; every two blocks that can
 hold similar sets are compared by a task of their own.
 
-Documents without words (null or empty texts) are similar to nothing. Equal sets are one node, by a 64-bit hash. Small
-sets, where all equal groups could be empty, are hashed several times; the chance of missing a
-similar pair is below one in a billion.
+Documents without words (null or empty texts) are similar to nothing. Equal sets are one node, by a 64-bit hash. Sets are hashed
+several times where all equal groups could be empty or none could be equal; the chance of missing a similar pair is below one in a
+billion.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ LEAF = 32
 #: Shingles of a block; every set counts as some more, so that blocks of short sets stay small too.
 BLOCK = 2_500_000
 SET_COST = 300
+#: A similar pair of large sets shares no group with a probability of ``exp(-MISS)`` at most.
+MISS = 30
 
 
 def size_classes(largest: int) -> np.ndarray:
@@ -50,6 +53,21 @@ def size_classes(largest: int) -> np.ndarray:
     return np.array(limits)
 
 
+def grouping(most: int) -> tuple[int, int]:
+    """Numbers of groups and of keys for similar sets that differ in at most ``most`` shingles.
+
+    One hashing into ``most + 1`` groups leaves an equal group in any case. Larger sets are hashed several times into fewer groups instead.
+    These hold more shingles each, so that texts with only some sentences in common hardly ever share one.
+    """
+    if most == 0:
+        return 1, 1
+    keys = max(most + 1, min(2 * (most + 1), 150))
+    crowding = min(3.0, -math.log(-math.expm1(-MISS / keys)))
+    if crowding > 1:
+        return int(most / crowding) + 1, keys
+    return most + 1, (most + 1) * -(-16 // (most + 1))
+
+
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the groups of one set, for its own size class and the next ones that similar sets can be in."""
     n = len(shingles)
@@ -57,13 +75,13 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     first, last = np.searchsorted(limits, [n, max(n, n * 100 // percent)])
     keys = []
     for limit in limits[first : last + 1]:
-        groups = int(2 * limit * (100 - percent) // (100 + percent)) + 1
-        for repeat in range(1 if groups == 1 else -(-16 // groups)):
+        groups, wanted = grouping(int(2 * limit * (100 - percent) // (100 + percent)))
+        for repeat in range(-(-wanted // groups)):
             seeded = mixed(shingles + np.uint64(repeat * 1_000_003 + 1))
             group = ((seeded >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             content = np.zeros(groups, dtype=np.uint64)
             np.add.at(content, group.astype(np.int64), mixed(seeded))
-            used = np.flatnonzero(content)
+            used = np.flatnonzero(content[: wanted - repeat * groups])
             keys.append(mixed(content[used] + np.uint64(int(limit) << 24) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     return np.unique(np.concatenate(keys))
 
