@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,10 @@ def size_classes(largest: int) -> np.ndarray:
     return np.array(limits)
 
 
+LIMITS = size_classes(1 << 38)
+
+
+@cache
 def grouping(most: int) -> tuple[int, int]:
     """Numbers of groups and of keys for similar sets that differ in at most ``most`` shingles.
 
@@ -71,18 +76,17 @@ def grouping(most: int) -> tuple[int, int]:
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the groups of one set, for its own size class and the next ones that similar sets can be in."""
     n = len(shingles)
-    limits = size_classes(n * 100 // percent + 1)
-    first, last = np.searchsorted(limits, [n, max(n, n * 100 // percent)])
+    first, last = np.searchsorted(LIMITS, [n, max(n, n * 100 // percent)])
     keys = []
-    for limit in limits[first : last + 1]:
-        groups, wanted = grouping(int(2 * limit * (100 - percent) // (100 + percent)))
-        for repeat in range(-(-wanted // groups)):
-            seeded = mixed(shingles + np.uint64(repeat * 1_000_003 + 1))
-            group = ((seeded >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-            content = np.zeros(groups, dtype=np.uint64)
-            np.add.at(content, group.astype(np.int64), mixed(seeded))
-            used = np.flatnonzero(content[: wanted - repeat * groups])
-            keys.append(mixed(content[used] + np.uint64(int(limit) << 24) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    for limit in LIMITS[first : last + 1].tolist():
+        groups, wanted = grouping(2 * limit * (100 - percent) // (100 + percent))
+        repeats = np.arange(-(-wanted // groups), dtype=np.uint64)[:, None]
+        seeded = mixed(shingles + (repeats * np.uint64(1_000_003) + np.uint64(1)))
+        group = (((seeded >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)) + repeats * np.uint64(groups)
+        content = np.zeros(groups * len(repeats), dtype=np.uint64)
+        np.add.at(content, group.ravel().astype(np.int64), mixed(seeded).ravel())
+        used = np.flatnonzero(content[:wanted])
+        keys.append(mixed(content[used] + np.uint64(limit << 24) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     return np.unique(np.concatenate(keys))
 
 
