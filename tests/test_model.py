@@ -15,6 +15,7 @@ from tastegraph.operators.model import (
     load_or_fit_rating_model,
     predict_model,
     prepare_training_rows,
+    table_fingerprint,
     training_partitions,
 )
 from tastegraph.plans.hybrid import predict_hybrid
@@ -114,6 +115,14 @@ def test_saved_model_is_reused(spark, tables, side):
     assert path3 != path1
 
 
+def test_tables_of_many_files_have_a_fingerprint(spark, scratch_dir):
+    spark.range(200).repartition(100).write.parquet(f"{scratch_dir}/many")
+    before = table_fingerprint(spark.read.parquet(f"{scratch_dir}/many"))
+    assert int(before.split(":")[0]) > 50 and before == table_fingerprint(spark.read.parquet(f"{scratch_dir}/many"))
+    spark.range(2).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/many")
+    assert table_fingerprint(spark.read.parquet(f"{scratch_dir}/many")) != before
+
+
 def test_refit_replaces_the_saved_model(spark, tables, side):
     train = lambda: feature_table(tables["ratings"], *side, with_source_flags=True)
     _, _, path = load_or_fit_rating_model(spark, [tables["ratings"]], train, n_trees=2)
