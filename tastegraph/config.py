@@ -21,10 +21,13 @@ LEARNING_RATE = 0.07
 SEED = 0
 MAX_BINS = 32
 
-# Users with more matrix rows than this have their co-rating pairs generated by several
-# tasks (salted self-join) instead of one.
+# Users with more matrix rows than this have their co-rating pairs made in several steps or tasks.
 HOT_USER_ROWS = 2000
 # Venues with more raters than this have them looked up by several tasks when single pairs are asked for.
 HOT_ITEM_ROWS = 20_000
 # Co-rated pairs that one task makes and adds up; their sums stay in its memory.
 PAIRS_PER_TASK = 3_000_000
+# The same for blocks of numbered venues, whose pairs are made and added up a part at a time.
+PAIRS_PER_BLOCK = 30_000_000
+# Batches with fewer requests than this share of the ratings have single venue pairs looked up.
+FEW_REQUESTS = 0.001

@@ -29,7 +29,7 @@ from tastegraph.operators.ratings import (
     user_means,
     with_numbers,
 )
-from tastegraph.operators.similarity import pair_keys_of, pair_similarity, spread
+from tastegraph.operators.similarity import is_numbered, pair_keys_of, pair_similarity, spread
 from tastegraph.session import scratch_root
 
 # Cold-start segments of a request pair.
@@ -109,6 +109,11 @@ def weighted_candidates(
     few_pairs: bool = False,
 ) -> DataFrame:
     """Candidates with the similarity of (target, candidate) and the statistics behind it."""
+    if not few_pairs and is_numbered(matrix):
+        # The candidates themselves are asked for, so neither pairs nor weights are joined back to them.
+        asked = candidates.withColumnsRenamed({"business_id": "item_a", "neighbor_id": "item_b"})
+        found = pair_similarity(asked, matrix, means, hot_user_rows, scale)
+        return found.withColumnsRenamed({"item_a": "business_id", "item_b": "neighbor_id"})
     sims = pair_similarity(pair_keys_of(candidates), matrix, means, hot_user_rows, scale, few_pairs)
     a, b = pair_key(F.col("business_id"), F.col("neighbor_id"))
     keyed = candidates.withColumn("item_a", a).withColumn("item_b", b)

@@ -8,20 +8,21 @@ matrix ratings of ``a`` and ``b``:
 * ``n >= 3``: the Pearson correlation of ``x`` and ``y`` over the common raters, 0 when either
   side has zero variance.
 
-Co-rating statistics come from the users' rating lists. Every rating is sent to its venue's task together with the rest of
-the user's list, and the pairs are made and added up there. The lists are a small part of the pairs, of which there are as
-many as the square of a user's ratings, so only lists are shuffled. Venue ids can have any type; with the whole numbers of
-``numbered_venues`` the lists are smallest.
+With the whole numbers of ``numbered_venues``, co-rating statistics come from blocks of the rating matrix (``rating_blocks``), which
+suits large tables. Venue ids of other types need no numbering: every rating is sent to its venue's task together with the rest of
+the user's list, and the pairs are made and added up there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
 from tastegraph.config import HOT_ITEM_ROWS, HOT_USER_ROWS, PAIRS_PER_TASK, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
+from tastegraph.operators.rating_blocks import pair_sums
 from tastegraph.operators.ratings import numbered_venues, with_ids, with_numbers
 from tastegraph.session import scratch_root
 
@@ -105,6 +106,9 @@ def co_rating_stats(
 
     With ``pairs`` (columns ``item_a``, ``item_b``), only those pairs are returned. Pairs without a common rater are absent.
     """
+    if is_numbered(matrix):
+        asked = None if pairs is None else pairs.select("item_a", "item_b").distinct()
+        return pair_sums(matrix, asked, same_item, None, hot_user_rows, scale).filter("n_common > 0")
     if pairs is not None:
         stats = _asked_stats(matrix, pairs, same_item, hot_user_rows, scale)
         return stats.filter("met").drop("met")
@@ -112,6 +116,11 @@ def co_rating_stats(
     return joined.groupBy("item_a", "item_b").agg(*_co_rating_sums(F.col("x"), F.col("y"), scale))
 
 
+def is_numbered(matrix: DataFrame) -> bool:
+    """Whether venues have the whole numbers of ``numbered_venues``."""
+    return isinstance(matrix.schema["business_id"].dataType, IntegerType)
+
+
 def _asked_stats(matrix: DataFrame, pairs: DataFrame, same_item: bool, hot_user_rows: int, scale: float) -> DataFrame:
     """Co-rating statistics of all given pairs; ``met`` tells whether a pair has a common rater.
 
@@ -289,7 +298,8 @@ def pair_similarity(
 ) -> DataFrame:
     """Similarity of every given pair, including pairs without a common rater.
 
-    ``few_pairs`` looks up the raters of the given pairs only, instead of joining all ratings of every user.
+    ``few_pairs`` looks up the raters of the given pairs only, instead of joining all ratings of every user. Otherwise, with
+    numbered venues, ``pairs`` can have more columns, which are kept, and its venues in either order.
 
     Returns ``item_a, item_b, n_common, weight`` plus the statistics behind the weight
     (``sum_a, sum_b, sum_aa, sum_bb, sum_ab, sum_agreement, mean_a, mean_b``).
@@ -297,6 +307,8 @@ def pair_similarity(
     keys = pairs.select("item_a", "item_b")
     if few_pairs:
         stats = keys.join(requested_co_rating_stats(matrix, keys, scale=scale), ["item_a", "item_b"], "left")
+    elif is_numbered(matrix):
+        stats = pair_sums(matrix, pairs, True, None, hot_user_rows, scale)
     else:
         stats = _asked_stats(matrix, keys, True, hot_user_rows, scale).drop("met")
     full = _with_means(stats, means).withColumn("n_common", F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint"))
@@ -364,15 +376,11 @@ def similarity_drift(
     null where no user had rated both. Weights and drift are rounded to 9 places.
     """
     old = F.when(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"), F.col("stars"))
-    matrix = ratings.groupBy("business_id", "user_id").agg(F.struct(F.max("stars").alias("new"), F.max(old).alias("old")).alias("stars"))
+    matrix = ratings.groupBy("business_id", "user_id").agg(F.max("stars").alias("new"), F.max(old).alias("old"))
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("new"), F.avg(old).alias("old"))
     venues = numbered_venues(means)
-    joined, _ = co_rated(with_numbers(matrix, venues, "business_id"), False, hot_user_rows)
-    by_then = F.col("x.old").isNotNull() & F.col("y.old").isNotNull()
-    stats = joined.groupBy("item_a", "item_b").agg(
-        *_co_rating_sums(F.col("x.new"), F.col("y.new"), scale, "new_"),
-        *_co_rating_sums(F.when(by_then, F.col("x.old")), F.when(by_then, F.col("y.old")), scale, "old_"),
-    )
+    prefixes = {"new": "new_", "old": "old_"}
+    stats = pair_sums(with_numbers(matrix, venues, "business_id"), None, False, prefixes, hot_user_rows, scale)
     for side in ("a", "b"):
         own = venues.select(
             F.col("number").alias(f"item_{side}"), F.col("new").alias(f"new_mean_{side}"), F.col("old").alias(f"old_mean_{side}")

@@ -151,3 +151,46 @@ def test_venue_numbers_follow_the_order_of_ids(spark):
     ids = spark.range(1000).selectExpr("concat(char(65 + id % 50), id) AS business_id").repartition(7)
     found = {r.business_id: r.number for r in numbered_venues(ids).collect()}
     assert found == {name: i for i, name in enumerate(sorted(found))} and len(found) == 1000
+
+
+def test_blocks_of_numbered_venues_give_the_same_statistics(spark, small):
+    from tastegraph.operators.ratings import numbered_venues, with_ids, with_numbers
+    from tastegraph.operators.similarity import co_rating_stats
+
+    matrix = rating_matrix(read_table(spark, small, "ratings"))
+    venues = numbered_venues(matrix.select("business_id").distinct())
+    numbered = with_numbers(matrix, venues, "business_id")
+    expected = {(r.item_a, r.item_b): r for r in co_rating_stats(matrix).collect()}
+    for hot_user_rows in (2000, 5):
+        found = with_ids(co_rating_stats(numbered, hot_user_rows=hot_user_rows), venues, "item_a", "item_b").collect()
+        assert len(found) == len(expected)
+        for row in found:
+            assert row == pytest.approx(expected[row.item_a, row.item_b])
+
+
+def test_ratings_are_sent_by_group_not_by_rating(spark):
+    from tastegraph.operators.similarity import co_rating_stats
+
+    # Made-up ratings: 40 users with 300 venues each, 12,000 ratings and 1.8 million pairs.
+    users = spark.range(40).withColumnRenamed("id", "user_id")
+    matrix = users.crossJoin(spark.range(300).selectExpr("CAST(id AS int) AS business_id", "CAST(id % 5 + 1 AS double) AS stars"))
+    stats = co_rating_stats(matrix, same_item=False)
+    assert stats.agg(F.count("*"), F.min("n_common"), F.max("n_common")).first() == (300 * 299 // 2, 40, 40)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    exchange = next(line for line in plan.split("\n") if "Exchange" in line)
+    assert "block" in exchange
+
+
+def test_candidates_keep_their_columns_and_order(spark):
+    from tastegraph.operators.similarity import pair_similarity
+
+    # Made-up ratings; the pair (2, 1) is asked for twice, and nobody rated both 0 and 3.
+    rows = [(u, b, float((u + b * b) % 5 + 1)) for u in range(4) for b in range(3)] + [(9, 3, 2.0)]
+    matrix = spark.createDataFrame(rows, "user_id int, business_id int, stars double")
+    means = matrix.groupBy("business_id").agg(F.avg("stars").alias("mean_stars"))
+    asked = [(2, 1, "x"), (2, 1, "y"), (1, 2, None), (0, 3, "z")]
+    found = pair_similarity(spark.createDataFrame(asked, "item_a int, item_b int, request string"), matrix, means).collect()
+    assert sorted((r.item_a, r.item_b, r.request or "", r.n_common) for r in found) == [(0, 3, "z", 0), (1, 2, "", 4), (2, 1, "x", 4), (2, 1, "y", 4)]
+    sums = {(r.item_a, r.item_b): (r.sum_a, r.sum_b, r.sum_aa, r.sum_bb) for r in found}
+    a, b, aa, bb = sums[1, 2]
+    assert sums[2, 1] == (b, a, bb, aa) and a == sum(s for _, v, s in rows if v == 1)
