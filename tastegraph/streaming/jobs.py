@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegraph.config import FEW_REQUESTS
 from tastegraph.functions.scalars import checkin_size
 from tastegraph.operators.neighborhood import score_numbered
 from tastegraph.operators.ratings import item_means, numbered_venues, rating_matrix, user_means, with_ids, with_numbers
@@ -157,23 +158,26 @@ def request_scores_stream(
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    few_requests: float = FEW_REQUESTS,
 ) -> StreamingQuery:
     """Score arriving requests against fixed ratings with the batch CF rules.
 
     The rating matrix and the means are built once and checkpointed; each micro-batch scores its
     distinct pairs and writes its request rows to its own batch folder, so a replayed batch
-    replaces its earlier output and every request is scored exactly once. A batch looks up the raters of its own
-    venue pairs only, so its cost follows its requests.
+    replaces its earlier output and every request is scored exactly once. A batch with less than ``few_requests`` times
+    as many requests as ratings looks up the raters of its own venue pairs only, so its cost follows its requests. For a larger
+    one this would take longer than adding up all pairs, as the batch job does.
     """
     scratch_root(ratings.sparkSession)
     venues = numbered_venues(item_means(ratings))
     matrix = with_numbers(rating_matrix(ratings), venues, "business_id").checkpoint(eager=True)
     users = user_means(ratings).checkpoint(eager=True)
+    few = few_requests * matrix.count()
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", "business_id", "stars").persist()
         try:
-            scores = score_numbered(matrix, venues, users, rows, few_pairs=True)
+            scores = score_numbered(matrix, venues, users, rows, few_pairs=rows.count() < few)
             scored = rows.join(
                 scores.select("user_id", "business_id", F.col("score").alias("prediction")),
                 ["user_id", "business_id"],

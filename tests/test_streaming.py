@@ -129,6 +129,22 @@ def test_request_scores_stream(spark, small, tmp_path):
     assert_same_rows(got.collect(), predict_item_cf(ratings, requests).collect(), got.columns)
 
 
+def test_large_request_batches_do_not_look_up_single_pairs(spark, small, tmp_path, monkeypatch):
+    from tastegraph.operators import similarity
+
+    ratings, requests = read_table(spark, small, "ratings"), read_table(spark, small, "requests")
+    looked_up = []
+    plain = similarity.requested_co_rating_stats
+    monkeypatch.setattr(similarity, "requested_co_rating_stats", lambda *a, **k: looked_up.append(1) or plain(*a, **k))
+    requests.write.parquet(str(tmp_path / "requests"))
+    source = spark.readStream.schema(SCHEMAS["requests"]).parquet(str(tmp_path / "requests"))
+    for share, name in ((0.001, "large"), (1000.0, "small")):
+        jobs.request_scores_stream(source, ratings, str(tmp_path / name), str(tmp_path / f"{name}_ck"), few_requests=share).awaitTermination()
+        assert bool(looked_up) == (name == "small")
+    large, few = (jobs.current_request_scores(spark, str(tmp_path / name)) for name in ("large", "small"))
+    assert_same_rows(large.collect(), few.collect(), large.columns)
+
+
 def test_rating_ingest_stream_with_late_headers(spark, small, tmp_path):
     lines = read_table(spark, small, "rating_lines")
     # Headers (line 1) land last, after the lines that must be compared with them.
