@@ -6,8 +6,8 @@ while a venue with no record gets nulls), then check-in slots, photo count and t
 the (venue, user) pair. A missing source gives null, never 0, and the row stays.
 
 The side tables are reduced to one row per key before they meet the large table: all venue-keyed
-inputs are merged into one venue table, so the large table is shuffled once per key (user, venue,
-pair) and Spark's adaptive execution can turn each join into a broadcast when the side is small.
+inputs are merged into one venue table, which is broadcast. The large table is shuffled by pair and by user only, and
+Spark's adaptive execution can turn these joins into a broadcast too when the side is small.
 """
 
 from __future__ import annotations
@@ -147,7 +147,8 @@ def feature_table(
     users = user_features(reviewers, order_cols).withColumn("has_user_record", F.lit(True))
     # The tips come first: their join moves every row by user and venue, which costs least before the other features are attached.
     joined = join_user_features(join_tip_features(rows, tip_likes(tips)), users)
-    joined = join_business_features(joined, venue_side(venues, checkins, photos, order_cols))
+    # There are far fewer venues than rows, so they go to the rows: these stay together by user, also those of a popular venue.
+    joined = join_business_features(joined, F.broadcast(venue_side(venues, checkins, photos, order_cols)))
     flags = []
     if with_source_flags:
         flags = [

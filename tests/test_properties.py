@@ -194,3 +194,13 @@ def test_candidates_keep_their_columns_and_order(spark):
     sums = {(r.item_a, r.item_b): (r.sum_a, r.sum_b, r.sum_aa, r.sum_bb) for r in found}
     a, b, aa, bb = sums[1, 2]
     assert sums[2, 1] == (b, a, bb, aa) and a == sum(s for _, v, s in rows if v == 1)
+
+
+def test_venue_features_go_to_the_rows_of_large_tables(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = q.training_feature_table(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The ratings are never shuffled by venue, where a popular one would gather many of them in one task.
+    assert any("BroadcastHashJoin [business_id" in line and "LeftOuter" in line for line in plan.split("\n"))
