@@ -22,6 +22,7 @@ import gc
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.llm.tokens import json_tokenizer, packed_ids, word_encoder, words_of
+from tastegraph.llm.tokens import Remembered, json_tokenizer, packed_ids, word_encoder, words_of
 from tastegraph.llm.words import slices
 
 WINDOW = 4096
@@ -161,13 +162,21 @@ def _pieces(packed: Iterator[tuple], key_type: pa.DataType, first_sequence: int)
         first_sequence += len(cuts) - 1
 
 
+@lru_cache(maxsize=1)
+def prepared_encoder(model: bytes, end_id: int) -> tuple[Remembered, np.ndarray]:
+    """The encoder of words, and which tokens end a sentence.
+
+    Both are kept for the next tasks of the same Python process, with the words that the encoder remembers.
+    """
+    tokenizer = json_tokenizer(model)
+    names = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab_size(), end_id + 1))]
+    return word_encoder(model), np.array([bool(SENTENCE_END.search(name)) for name in names])
+
+
 def _pack_partition(model: bytes, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # the remembered words hold no cycles, and searching millions of them for some takes long
-        tokenizer = json_tokenizer(model)
-        names = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab_size(), end_id + 1))]
-        ends_sentence = np.array([bool(SENTENCE_END.search(name)) for name in names])
-        encode = word_encoder(model)
+        encode, ends_sentence = prepared_encoder(model, end_id)
         end = packed_ids([end_id])
 
         def documents(batch: pa.RecordBatch) -> Iterator[Waiting]:

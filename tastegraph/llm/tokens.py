@@ -134,7 +134,14 @@ def word_encoder(model: bytes) -> Remembered:
         return [found[w] for w in words]
 
     stems = Remembered(encode)
-    return Remembered(lambda words: [b"".join(ids) for ids in stems([split_ending(word) for word in words])])
+
+    def encode_parts(words: list[str]) -> list[bytes]:
+        parts = [split_ending(word) for word in words]
+        # All stems are one list and all endings another, which is faster than a list for each word.
+        found, endings = stems([[stem for stem, _ in parts], [ending for _, ending in parts]])
+        return [stem + ending for stem, ending in zip(found, endings, strict=True)]
+
+    return Remembered(encode_parts)
 
 
 class Tokens:
