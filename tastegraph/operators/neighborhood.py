@@ -20,15 +20,8 @@ from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT_RATING, HOT_USER_ROWS, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
-from tastegraph.operators.ratings import (
-    item_means,
-    means_of_totals,
-    numbered_venues,
-    pair_totals,
-    rating_matrix,
-    user_means,
-    with_numbers,
-)
+from tastegraph.operators.rating_blocks import is_listed
+from tastegraph.operators.ratings import item_means, numbered_venues, rating_lists, with_numbers
 from tastegraph.operators.similarity import is_numbered, pair_keys_of, pair_similarity, spread
 from tastegraph.session import scratch_root
 
@@ -80,15 +73,21 @@ def neighbor_candidates(warm_pairs: DataFrame, matrix: DataFrame) -> DataFrame:
 def numbered_candidates(classified: DataFrame, venues: DataFrame, matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The warm pairs with a ``request`` number, and their ``neighbor_candidates`` in numbers only.
 
-    ``matrix`` has the venue numbers of ``venues``. In the candidates the request's number stands for its user, so that each of
+    ``matrix`` has the venue numbers of ``venues`` or is made of ``rating_lists``. In the candidates the request's number stands for its user, so that each of
     these many rows takes little space.
     """
     warm = classified.filter(F.col("segment") == "warm").select("user_id", "business_id")
     warm = warm.join(venues.select("business_id", "number"), "business_id")
     scratch_root(warm.sparkSession)
     warm = warm.withColumn("request", F.monotonically_increasing_id()).checkpoint(eager=True)
-    rated = matrix.select("user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("neighbor_stars"))
-    candidates = warm.join(rated, "user_id")
+    if is_listed(matrix):
+        # Lists are opened after the join, which is the smaller way to send them.
+        listed = warm.join(matrix.select("user_id", "items", "stars"), "user_id")
+        opened = listed.select("request", "number", "stars", F.posexplode("items").alias("at", "neighbor_id"))
+        candidates = opened.withColumn("neighbor_stars", F.get("stars", F.col("at")))
+    else:
+        rated = matrix.select("user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("neighbor_stars"))
+        candidates = warm.join(rated, "user_id")
     return warm, candidates.select(
         F.col("request").alias("user_id"), F.col("number").alias("business_id"), "neighbor_id", "neighbor_stars"
     )
@@ -161,19 +160,18 @@ def cold_start_score(classified: DataFrame, default: float = DEFAULT_RATING) ->
 
 
 def cf_training_aggregates(ratings: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rating matrix, venue means and user means of the training ratings.
+    """``rating_lists``, numbered venues with their means, and user means of the training ratings.
 
-    Each is read several times by the scorer (candidates, both sides of the co-rating join,
-    classification). With ``materialize`` they are computed once and checkpointed to the shared
-    checkpoint folder, so the ratings are scanned and shuffled once instead of once per use, and
-    a lost executor re-reads the written aggregates rather than recomputing them.
+    Each is read several times by the scorer (candidates, blocks of co-ratings, classification). With ``materialize`` the lists
+    are computed once and checkpointed to the shared checkpoint folder, so the ratings are shuffled once instead of once per use,
+    and a lost executor re-reads the written lists rather than recomputing them.
     """
-    if not materialize:
-        return rating_matrix(ratings), item_means(ratings), user_means(ratings)
-    scratch_root(ratings.sparkSession)
-    pairs = pair_totals(ratings).checkpoint(eager=True)
-    means, users = (means_of_totals(pairs, key).checkpoint(eager=True) for key in ("business_id", "user_id"))
-    return pairs.select("business_id", "user_id", "stars"), means, users
+    venues = numbered_venues(item_means(ratings))
+    lists = rating_lists(ratings, venues)
+    if materialize:
+        scratch_root(ratings.sparkSession)
+        lists = lists.checkpoint(eager=True)
+    return lists, venues, lists.select("user_id", "mean_stars", "n_ratings")
 
 
 def item_cf_pair_scores(
@@ -186,24 +184,8 @@ def item_cf_pair_scores(
     materialize: bool = True,
 ) -> DataFrame:
     """CF score of every distinct request pair: ``user_id, business_id, segment, score``."""
-    matrix, means, users = cf_training_aggregates(ratings, materialize)
-    return score_pairs(matrix, means, users, requests, k, default, hot_user_rows, scale)
-
-
-def score_pairs(
-    matrix: DataFrame,
-    means: DataFrame,
-    users: DataFrame,
-    requests: DataFrame,
-    k: int = TOP_K,
-    default: float = DEFAULT_RATING,
-    hot_user_rows: int = HOT_USER_ROWS,
-    scale: float = RATING_SCALE,
-) -> DataFrame:
-    """CF scores from prepared training aggregates (rating matrix, venue means, user means)."""
-    venues = numbered_venues(means)
-    numbered = with_numbers(matrix, venues, "business_id")
-    return score_numbered(numbered, venues, users, requests, k, default, hot_user_rows, scale)
+    lists, venues, users = cf_training_aggregates(ratings, materialize)
+    return score_numbered(lists, venues, users, requests, k, default, hot_user_rows, scale)
 
 
 def score_numbered(
@@ -217,7 +199,7 @@ def score_numbered(
     scale: float = RATING_SCALE,
     few_pairs: bool = False,
 ) -> DataFrame:
-    """CF scores from a rating matrix with venue numbers and the ``numbered_venues`` with their means.
+    """CF scores from a rating matrix with venue numbers (or ``rating_lists``) and the ``numbered_venues`` with their means.
 
     Lets a caller that scores many request batches against fixed ratings prepare them once. ``few_pairs`` suits few requests on
     many ratings, see ``pair_similarity``.

@@ -25,6 +25,11 @@ SWAPPED = [0, 2, 1, 4, 3, 5, 6]
 ROWS_PER_BATCH = 200_000
 
 
+def is_listed(matrix: DataFrame) -> bool:
+    """Whether a rating matrix is made of ``rating_lists``, one row per user."""
+    return "items" in matrix.columns
+
+
 def _group_pairs(n_groups: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(n_groups) for j in range(i, n_groups)]
 
@@ -189,7 +194,7 @@ def pair_sums(
 ) -> DataFrame:
     """``item_a, item_b`` and the ``SUMS`` of every co-rated pair, ``item_a <= item_b``, or of every row of ``pairs``.
 
-    ``matrix`` has whole numbers as ``business_id``. ``pairs`` may have its venues in either order and other columns, which are kept;
+    ``matrix`` has whole numbers as ``business_id``, or is made of ``rating_lists``, which are not shuffled again. ``pairs`` may have its venues in either order and other columns, which are kept;
     the sums are zeros where no user rated both. ``values`` names the rating columns and the prefix of each one's sums; a
     null rating counts as none. The pairs of users above ``hot_user_rows`` ratings are made in several steps.
     """
@@ -197,10 +202,13 @@ def pair_sums(
     scratch_root(spark)
     values = values or {"stars": ""}
     names = [f"values_{i}" for i in range(len(values))]
-    rated = matrix.filter(F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
-    rating = F.struct(F.col("business_id").alias("item"), *[F.col(v).cast("double").alias(n) for v, n in zip(values, names)])
-    lists = rated.groupBy("user_id").agg(F.sort_array(F.collect_list(rating)).alias("rated"))
-    lists = lists.select(F.col("rated.item").alias("items"), *[F.col(f"rated.{n}").alias(n) for n in names]).checkpoint(eager=True)
+    if is_listed(matrix):
+        lists = matrix.select("items", *[F.col(v).cast("array<double>").alias(n) for v, n in zip(values, names)])
+    else:
+        rated = matrix.filter(F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
+        rating = F.struct(F.col("business_id").alias("item"), *[F.col(v).cast("double").alias(n) for v, n in zip(values, names)])
+        lists = rated.groupBy("user_id").agg(F.sort_array(F.collect_list(rating)).alias("rated"))
+        lists = lists.select(F.col("rated.item").alias("items"), *[F.col(f"rated.{n}").alias(n) for n in names]).checkpoint(eager=True)
     size = F.size("items").cast("double")
     n_pairs = lists.agg(F.sum(size * (size + 1) / 2)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, n_pairs / PAIRS_PER_BLOCK)

@@ -32,23 +32,6 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("business_id", "user_id").agg(F.max("stars").alias("stars"))
 
 
-def pair_totals(ratings: DataFrame) -> DataFrame:
-    """The rating matrix with the sum and number of each pair's rows, from which all means follow."""
-    return ratings.groupBy("business_id", "user_id").agg(
-        F.max("stars").alias("stars"),
-        F.sum("stars").alias("total"),
-        F.count("stars").alias("n_stars"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
-def means_of_totals(pairs: DataFrame, key: str) -> DataFrame:
-    """``item_means`` or ``user_means`` from ``pair_totals``, by ``key``."""
-    return pairs.groupBy(key).agg(
-        F.try_divide(F.sum("total"), F.sum("n_stars")).alias("mean_stars"), F.sum("n_rows").alias("n_ratings")
-    )
-
-
 def numbered_venues(venues: DataFrame) -> DataFrame:
     """``venues``, one row per ``business_id``, with ``number``: whole numbers from 0 in the binary order of the ids.
 
@@ -66,6 +49,31 @@ def numbered_venues(venues: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(starts), "part").select(*venues.columns, number.cast("int").alias("number"))
 
 
+def rating_lists(ratings: DataFrame, venues: DataFrame, *values: str) -> DataFrame:
+    """The rating matrix with one row per user: ``items``, the numbers of the rated venues in rising order, and a list for each of ``values``.
+
+    ``venues`` are the ``numbered_venues`` of the ratings. Of a user's rows for a venue the largest value counts, as in ``rating_matrix``.
+    ``mean_stars`` and ``n_ratings`` are those of ``user_means``. The ratings are shuffled once, by user and in numbers, and a
+    list takes far less space than its ratings as rows.
+    """
+    values = values or ("stars",)
+    rows = ratings.filter(F.col("user_id").isNotNull()).select("user_id", "business_id", *dict.fromkeys(["stars", *values]))
+    rows = rows.join(F.broadcast(venues.select("business_id", "number")), "business_id", "left").drop("business_id")
+    pairs = rows.repartition("user_id").groupBy("user_id", "number").agg(
+        *[F.max(v).alias(f"max_{v}") for v in values],
+        F.sum("stars").alias("total"),
+        F.count("stars").alias("n_stars"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    rated = F.when(F.col("number").isNotNull(), F.struct("number", *[F.col(f"max_{v}").alias(v) for v in values]))
+    lists = pairs.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(rated)).alias("rated"),
+        F.try_divide(F.sum("total"), F.sum("n_stars")).alias("mean_stars"),
+        F.sum("n_rows").alias("n_ratings"),
+    )
+    return lists.select("user_id", "mean_stars", "n_ratings", F.col("rated.number").alias("items"), *[F.col(f"rated.{v}").alias(v) for v in values])
+
+
 def with_numbers(rows: DataFrame, venues: DataFrame, *columns: str) -> DataFrame:
     """Replace the venue ids in ``columns`` by their numbers; rows with an unknown venue are left out."""
     return _exchanged(rows, venues.select(F.col("business_id").alias("_from"), F.col("number").alias("_to")), columns)

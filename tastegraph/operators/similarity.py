@@ -22,8 +22,8 @@ from pyspark.sql.window import Window
 
 from tastegraph.config import HOT_ITEM_ROWS, HOT_USER_ROWS, PAIRS_PER_TASK, RATING_SCALE, ROUND_PLACES, TOP_K
 from tastegraph.functions.scalars import pair_key, rounded
-from tastegraph.operators.rating_blocks import pair_sums
-from tastegraph.operators.ratings import numbered_venues, with_ids, with_numbers
+from tastegraph.operators.rating_blocks import is_listed, pair_sums
+from tastegraph.operators.ratings import numbered_venues, rating_lists, with_ids, with_numbers
 from tastegraph.session import scratch_root
 
 
@@ -118,7 +118,7 @@ def co_rating_stats(
 
 def is_numbered(matrix: DataFrame) -> bool:
     """Whether venues have the whole numbers of ``numbered_venues``."""
-    return isinstance(matrix.schema["business_id"].dataType, IntegerType)
+    return is_listed(matrix) or isinstance(matrix.schema["business_id"].dataType, IntegerType)
 
 
 def _asked_stats(matrix: DataFrame, pairs: DataFrame, same_item: bool, hot_user_rows: int, scale: float) -> DataFrame:
@@ -326,14 +326,15 @@ def co_rated_item_similarity(
 ) -> DataFrame:
     """Similarity of every pair of distinct venues with at least one common rater (a < b)."""
     venues = numbered_venues(means.select("business_id", "mean_stars"))
-    return with_ids(numbered_item_similarity(matrix, venues, hot_user_rows, scale), venues, "item_a", "item_b")
+    numbered = with_numbers(matrix, venues, "business_id")
+    return with_ids(numbered_item_similarity(numbered, venues, hot_user_rows, scale), venues, "item_a", "item_b")
 
 
 def numbered_item_similarity(
     matrix: DataFrame, venues: DataFrame, hot_user_rows: int = HOT_USER_ROWS, scale: float = RATING_SCALE
 ) -> DataFrame:
-    """``co_rated_item_similarity`` with the numbers of ``numbered_venues`` instead of ids."""
-    stats = co_rating_stats(with_numbers(matrix, venues, "business_id"), None, False, hot_user_rows, scale)
+    """``co_rated_item_similarity`` with the numbers of ``numbered_venues`` instead of ids, also in ``matrix``."""
+    stats = co_rating_stats(matrix, None, False, hot_user_rows, scale)
     return weigh_stats(stats, venues.select(F.col("number").alias("business_id"), "mean_stars"), scale)
 
 
@@ -376,11 +377,11 @@ def similarity_drift(
     null where no user had rated both. Weights and drift are rounded to 9 places.
     """
     old = F.when(F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz"), F.col("stars"))
-    matrix = ratings.groupBy("business_id", "user_id").agg(F.max("stars").alias("new"), F.max(old).alias("old"))
     means = ratings.groupBy("business_id").agg(F.avg("stars").alias("new"), F.avg(old).alias("old"))
     venues = numbered_venues(means)
+    lists = rating_lists(ratings.withColumns({"new": F.col("stars"), "old": old}), venues, "new", "old")
     prefixes = {"new": "new_", "old": "old_"}
-    stats = pair_sums(with_numbers(matrix, venues, "business_id"), None, False, prefixes, hot_user_rows, scale)
+    stats = pair_sums(lists.select("items", "new", "old").checkpoint(eager=True), None, False, prefixes, hot_user_rows, scale)
     for side in ("a", "b"):
         own = venues.select(
             F.col("number").alias(f"item_{side}"), F.col("new").alias(f"new_mean_{side}"), F.col("old").alias(f"old_mean_{side}")

@@ -254,11 +254,10 @@ def _candidates(spark: SparkSession, tables_dir: str):
 
 
 def _numbered_candidates(spark: SparkSession, tables_dir: str):
-    """Warm requests, their candidates, the rating matrix (all in numbers) and the numbered venues with their means."""
-    _, _, matrix, means, classified = _cf_inputs(spark, tables_dir)
-    venues = rating_ops.numbered_venues(means)
-    numbered = rating_ops.with_numbers(matrix, venues, "business_id")
-    return *neighborhood.numbered_candidates(classified, venues, numbered), numbered, venues
+    """Warm requests, their candidates, the users' rating lists (all in numbers) and the numbered venues with their means."""
+    lists, venues, users = neighborhood.cf_training_aggregates(_t(spark, tables_dir, "ratings"))
+    classified = neighborhood.classify_pairs(_t(spark, tables_dir, "requests"), users, venues)
+    return *neighborhood.numbered_candidates(classified, venues, lists), lists, venues
 
 
 def _number_means(venues: DataFrame) -> DataFrame:
@@ -349,7 +348,8 @@ def co_rated_item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_businesses_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = _t(spark, tables_dir, "ratings")
     venues = rating_ops.numbered_venues(rating_ops.item_means(ratings))
-    sims = similarity.numbered_item_similarity(rating_ops.rating_matrix(ratings), venues)
+    lists = rating_ops.rating_lists(ratings, venues).select("items", "stars").checkpoint(eager=True)
+    sims = similarity.numbered_item_similarity(lists, venues)
     return rating_ops.with_ids(similarity.similar_businesses_top_k(sims, TOP_K), venues, "business_id", "neighbor_id")
 
 

@@ -181,6 +181,33 @@ def test_ratings_are_sent_by_group_not_by_rating(spark):
     assert "block" in exchange
 
 
+def test_rating_lists_hold_the_matrix_and_the_user_means(spark):
+    from tastegraph.operators.ratings import numbered_venues, rating_lists, user_means
+
+    # Made-up ratings: repeats, other stars for the same venue, and missing users, venues and stars.
+    rows = [("u", "b", 2.0), ("u", "b", 4.0), ("u", "a", 1.0), ("u", "a", 1.0), ("u", None, 5.0), ("w", "c", None), ("x", None, 3.0), (None, "a", 5.0)]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    lists = rating_lists(ratings, numbered_venues(item_means(ratings))).collect()
+    assert {r.user_id: (r.items, r.stars) for r in lists} == {"u": ([0, 1], [1.0, 4.0]), "w": ([2], [None]), "x": ([], [])}
+    means = {r.user_id: (r.mean_stars, r.n_ratings) for r in user_means(ratings).collect() if r.user_id}
+    assert {r.user_id: (r.mean_stars, r.n_ratings) for r in lists} == means
+
+
+def test_ratings_are_shuffled_once_and_as_lists(spark, small):
+    from tastegraph.operators.neighborhood import cf_training_aggregates, classify_pairs, numbered_candidates
+    from tastegraph.operators.similarity import co_rating_stats
+
+    lists, venues, users = cf_training_aggregates(read_table(spark, small, "ratings"))
+    classified = classify_pairs(read_table(spark, small, "requests"), users, venues)
+    _, candidates = numbered_candidates(classified, venues, lists)
+    plan = candidates._jdf.queryExecution().executedPlan().toString()
+    # A user's list is opened after it has met the requests.
+    assert 0 <= plan.find("Generate posexplode(items") < plan.find("Join")
+    plan = co_rating_stats(lists)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
+    assert len(exchanges) == 1 and "block" in exchanges[0]
+
+
 def test_candidates_keep_their_columns_and_order(spark):
     from tastegraph.operators.similarity import pair_similarity
 
